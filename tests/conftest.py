@@ -65,12 +65,12 @@ def _canon(v):
         r = round(float(v), 6)
         return f"{0.0 if r == 0 else r:.6f}"
     if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.isoformat()
+        v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        if v.time() == dt.time(0):
+            return v.date().isoformat()
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()

@@ -9,6 +9,7 @@ checked against the schema instead of being trusted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from courtside.sources.schemas import SCHEMAS
 
@@ -29,7 +30,7 @@ def read_csv_landing(spark: SparkSession, path: str, name: str) -> DataFrame:
     schema, so a file whose columns moved fails instead of shifting values.
     Unparsable rows go to ``_corrupt_record`` for a reject table.
     """
-    schema = SCHEMAS[name].add("_corrupt_record", "string")
+    schema = T.StructType(SCHEMAS[name].fields + [T.StructField("_corrupt_record", T.StringType())])
     return (
         spark.read.schema(schema)
         .option("header", True)

@@ -331,7 +331,7 @@ def random_search(spark: SparkSession, root: str, draws: int = 50, folds: int =
             estimator=Pipeline(stages=[assembler, est]),
             estimatorParamMaps=maps,
             evaluator=BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", numBins=0),
-            foldCol="fold", parallelism=parallelism, seed=seed,
+            foldCol="fold", numFolds=folds, parallelism=parallelism, seed=seed,
         )
         fitted = cv.fit(data)
         means = list(fitted.avgMetrics)

@@ -30,7 +30,8 @@ def dedupe_events(plays: DataFrame, tie_break: tuple[str, ...] = ("SCORE", "VISI
     """One row per (GAME_ID, EVENTNUM): the earliest landing.
 
     Repeated landings carry the same content with a later ``ingested_at``;
-    ties fall back to the score text so the choice is deterministic.
+    rows landing together fall back to ``tie_break`` columns (nulls first) so
+    the choice is deterministic.
     """
     order = [F.col(EVENT), F.col("ingested_at").asc_nulls_last()] + [
         F.col(c).asc_nulls_first() for c in tie_break if c in plays.columns
@@ -65,8 +66,10 @@ def score_diffs(plays: DataFrame) -> DataFrame:
 def ingest_plays(plays: DataFrame) -> DataFrame:
     """Landed plays as clean events: one row per game event, earliest landing,
     ``event_seq`` as the event order, integer scores and a bad-text flag."""
+    first = ("SCORE", "VISITORSCORE", "SCOREMARGIN")
+    rest = tuple(c for c in plays.columns if c not in (GAME, EVENT, "ingested_at", *first))
     return (
-        dedupe_events(plays)
+        dedupe_events(plays, tie_break=first + rest)
         .withColumn("event_seq", F.col(EVENT))
         .withColumn("home_score", score_int("SCORE"))
         .withColumn("away_score", score_int("VISITORSCORE"))

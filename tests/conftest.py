@@ -45,15 +45,20 @@ def root():
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(root):
+def duck_over(folder: str):
+    """A DuckDB connection with every table of ``folder`` as a view under its own name."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(root):
+    return duck_over(root)
+
+
 def _canon(v):
     if v is None:
         return "None"

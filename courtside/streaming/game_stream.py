@@ -54,7 +54,8 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def upsert_by_key(spark: SparkSession, store: str, rows: DataFrame, key: str, partition: str, staging: str) -> None:
+def upsert_by_key(spark: SparkSession, store: str, rows: DataFrame, key: str | list[str], partition: str,
+                  staging: str) -> None:
     """Replace the rows of ``store`` whose ``key`` appears in ``rows`` and add
     the new ones, rewriting only the partitions ``rows`` touches.
 
@@ -66,7 +67,8 @@ def upsert_by_key(spark: SparkSession, store: str, rows: DataFrame, key: str, pa
     merged = rows
     if existing is not None:
         touched = rows.select(partition).distinct()
-        keep = existing.join(touched, partition, "left_semi").join(rows.select(key), key, "left_anti")
+        keys = [key] if isinstance(key, str) else list(key)
+        keep = existing.join(touched, partition, "left_semi").join(rows.select(*keys).distinct(), keys, "left_anti")
         merged = keep.unionByName(rows.select(*existing.columns))
     merged.write.mode("overwrite").partitionBy(partition).parquet(staging)
     (

@@ -64,6 +64,39 @@ def asof_latest_before(
     )
 
 
+def asof_self_before(
+    rows: DataFrame, team: str, date: str, key: str, values: list[str], keep: list[str],
+) -> DataFrame:
+    """For every row, the same team's latest row dated strictly before it.
+
+    The special case of ``asof_latest_before`` where the fixtures are the form
+    rows themselves: each row is emitted twice (as a fixture and as a form
+    row) with one ``explode``, so the table is scanned and shuffled once.
+    """
+    form = F.struct(F.col(key).alias("form_game_id"), *[F.col(v) for v in values])
+    both = rows.select(
+        F.col(team).alias("_team"), F.col(date).alias("_date"),
+        F.struct(*[F.col(c) for c in keep]).alias("_fixture"),
+        F.explode(F.array(F.lit(0), F.lit(1))).alias("_kind"),
+        F.col(key).cast("string").alias("_key"), form.alias("_f"),
+    )
+    is_form = F.col("_kind") == 1
+    both = both.select(
+        "_team", "_date", "_fixture", "_kind",
+        F.when(is_form, F.col("_key")).alias("_fkey"), F.when(is_form, F.col("_f")).alias("_form"),
+    )
+    w = (
+        Window.partitionBy("_team")
+        .orderBy("_date", "_kind", "_fkey")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        both.withColumn("form", F.last("_form", ignorenulls=True).over(w))
+        .where(F.col("_kind") == 0)
+        .select("_fixture.*", "form")
+    )
+
+
 def pair_sides(rows: DataFrame, game: str, is_home: str, side: Column, keep: list[str] | None = None) -> DataFrame:
     """One row per game with ``h`` and ``a`` structs, for games with exactly
     one home and one away row."""
@@ -124,11 +157,11 @@ def matchup_features(form: DataFrame) -> DataFrame:
     return paired.select(F.col("GAME_ID").alias("game_id"), *[cols[c].alias(c) for c in MATCHUP_FEATURES])
 
 
-def pregame_matchups(team_games: DataFrame, form: DataFrame) -> DataFrame:
+def pregame_matchups(form: DataFrame) -> DataFrame:
     """Per game with one home and one away row: matchup features built from
     each side's latest form strictly before the game date."""
-    fixtures = team_games.select("TEAM_ID", "GAME_ID", "game_date", "is_home")
-    sided = asof_latest_before(fixtures, form, "TEAM_ID", "game_date", "game_date", "GAME_ID", FORM_VALUES)
+    keep = ["TEAM_ID", "GAME_ID", "game_date", "is_home"]
+    sided = asof_self_before(form, "TEAM_ID", "game_date", "GAME_ID", FORM_VALUES, keep)
     paired = pair_sides(sided, "GAME_ID", "is_home", F.col("form"), keep=["game_date"])
     cols = matchup_columns()
     return paired.select(

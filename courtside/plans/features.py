@@ -109,10 +109,7 @@ def matchup_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _pregame(spark: SparkSession, root: str) -> DataFrame:
-    tg = _team_games(spark, root)
-    form = FM.team_form(tg)
-    fixtures = tg.withColumns(FM.contextual()).select("TEAM_ID", "GAME_ID", "game_date", "is_home")
-    return M.pregame_matchups(fixtures, form)
+    return M.pregame_matchups(form_table(spark, root))
 
 
 def training_table(spark: SparkSession, root: str) -> DataFrame:

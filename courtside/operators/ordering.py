@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 from courtside.session import cut_lineage
 
 
+def largest_group(df: DataFrame, keys: list[str]) -> int:
+    """Rows in the largest group of ``keys`` (one small aggregate; 0 when empty)."""
+    return df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+
+
 def _bucketed(df: DataFrame, part: list[str], order: list[str | Column], buckets: int | None) -> DataFrame:
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))

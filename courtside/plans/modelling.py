@@ -12,6 +12,7 @@ import datetime as dt
 import json
 import math
 import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline
@@ -115,6 +116,15 @@ def importance_selection(spark: SparkSession, root: str, threshold: float = 0.05
     return imp.select("feature", "importance", (F.col("importance") > threshold).alias("kept"))
 
 
+def fit_all(train: DataFrame, names: list[str] | None = None) -> dict:
+    """Fit the candidate pipelines concurrently: each fit is a chain of small
+    Spark jobs, so submitting them from parallel threads keeps the cluster busy."""
+    names = names or C.MODELS
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = {name: pool.submit(C.fit_model, name, train, FEATURES, LABEL) for name in names}
+        return {name: futures[name].result() for name in names}
+
+
 @dataclass
 class TrainingRun:
     run_time: dt.datetime
@@ -143,7 +153,7 @@ def run_training(spark: SparkSession, root: str, out_dir: str | None = None, pro
             pass
     table = _split(spark, root)
     train = _train(table).cache()
-    models = {name: C.fit_model(name, train, FEATURES, LABEL) for name in C.MODELS}
+    models = fit_all(train)
     val = None
     for name, model in models.items():
         s = _scored(model, table.where(F.col("split") == "validation"), name)
@@ -214,8 +224,9 @@ def model_save_load(spark: SparkSession, root: str) -> DataFrame:
     test = table.where(F.col("split") == "test")
     out = None
     base = scratch_path(spark, "models")
+    models = fit_all(train)
     for name in C.MODELS:
-        model = C.fit_model(name, train, FEATURES, LABEL)
+        model = models[name]
         before = C.score(model, test, ["game_id"]).withColumnRenamed("probability", "prob_before").drop("prediction")
         target = C.save(model, f"{base}/{name}", name, FEATURES, {})
         loaded, meta = C.load_kind(target)
@@ -308,7 +319,7 @@ def mllib_params(model: str, setting: dict) -> dict:
 
 
 def random_search(spark: SparkSession, root: str, draws: int = 50, folds: int = 5, seed: int = 42,
-                  parallelism: int = 8) -> DataFrame:
+                  parallelism: int = 16) -> DataFrame:
     """Seeded random search over each tree family's grid by mean fold AUC,
     with the best setting refit on all train rows.
 
@@ -322,8 +333,8 @@ def random_search(spark: SparkSession, root: str, draws: int = 50, folds: int =
     data, n = C.with_weights(clean.transform(train).withColumn("label", C.label_double(LABEL)), LABEL)
     data = cut_lineage(stratified_folds(data, LABEL, "game_id", folds, seed))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-    rows = []
-    for family, grid in (("random_forest", FOREST_GRID), ("boosted_trees", BOOST_GRID)):
+
+    def search(family: str, grid: dict) -> list[tuple]:
         settings = draw_settings(grid, draws, seed)
         est = C.classifier(family, n)
         maps = [{est.getParam(k): v for k, v in mllib_params(family, setting).items()} for setting in settings]
@@ -333,11 +344,15 @@ def random_search(spark: SparkSession, root: str, draws: int = 50, folds: int =
             evaluator=BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", numBins=0),
             foldCol="fold", numFolds=folds, parallelism=parallelism, seed=seed,
         )
-        fitted = cv.fit(data)
-        means = list(fitted.avgMetrics)
+        means = list(cv.fit(data).avgMetrics)
         best = max(range(len(means)), key=lambda i: (means[i], -i))
-        for i, setting in enumerate(settings):
-            rows.append((family, i + 1, json.dumps(setting, sort_keys=True), float(means[i]), i == best))
+        return [(family, i + 1, json.dumps(setting, sort_keys=True), float(means[i]), i == best)
+                for i, setting in enumerate(settings)]
+
+    # The two families are independent searches; run them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        parts = [pool.submit(search, "random_forest", FOREST_GRID), pool.submit(search, "boosted_trees", BOOST_GRID)]
+        rows = [row for part in parts for row in part.result()]
     return spark.createDataFrame(rows, "model string, draw int, params string, mean_auc double, is_best boolean")
 
 

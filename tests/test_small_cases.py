@@ -208,6 +208,7 @@ def test_window_of_zero_is_rejected():
 def test_unpartitioned_window_not_used_for_fact_tables(spark, root):
     from courtside.plans import labelling
 
+    spark.catalog.clearCache()
     plan = labelling.game_labels(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
@@ -216,6 +217,7 @@ def test_unpartitioned_window_not_used_for_fact_tables(spark, root):
 def test_form_windows_share_exchanges(spark, root):
     from courtside.plans import features
 
+    spark.catalog.clearCache()  # cached tables from other tests would show up in the plan
     plan = features.team_form_features(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     # One exchange by game (dedup and opponent pairing), one by team and season (all windows).

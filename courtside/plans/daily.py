@@ -24,6 +24,7 @@ from courtside.sources.tables import read_table
 from courtside.streaming.game_stream import GameResultStream, read_plays_stream, upsert_by_key
 
 PLAYS_FILE = "plays.parquet"
+PUSHDOWN_IDS = 10_000
 
 
 def listed_for_run_dates(game_logs: DataFrame, run_dates: DataFrame, include_today: bool = False) -> DataFrame:
@@ -48,7 +49,13 @@ def increment(spark: SparkSession, root: str, run_dates: DataFrame, include_toda
     logs = read_table(spark, root, "game_logs")
     plays = read_table(spark, root, "plays")
     box = read_table(spark, root, "box_players")
-    listed = listed_for_run_dates(logs, run_dates, include_today).select("GAME_ID", "game_date").distinct()
+    listed = listed_for_run_dates(logs, run_dates, include_today).select("GAME_ID", "game_date").distinct().cache()
+    ids = listed.select("GAME_ID").limit(PUSHDOWN_IDS + 1).collect()
+    if len(ids) <= PUSHDOWN_IDS:
+        # A day's listing is small: push its ids into the scans so Parquet
+        # statistics skip row groups. Larger listings fall back to the joins.
+        wanted = F.col("GAME_ID").isin([r.GAME_ID for r in ids])
+        plays, box = plays.where(wanted), box.where(wanted)
     ready = games_with_details(listed, plays, box)
     labels = labels_from_plays(plays.join(ready.select("GAME_ID"), "GAME_ID", "left_semi"))
     return ready.select(F.col("GAME_ID").alias("game_id"), "game_date").join(labels, "game_id").select(

@@ -70,7 +70,9 @@ def upsert_by_key(spark: SparkSession, store: str, rows: DataFrame, key: str | l
         keys = [key] if isinstance(key, str) else list(key)
         keep = existing.join(touched, partition, "left_semi").join(rows.select(*keys).distinct(), keys, "left_anti")
         merged = keep.unionByName(rows.select(*existing.columns))
-    merged.write.mode("overwrite").partitionBy(partition).parquet(staging)
+    # One task per partition value: a date or bucket holds a bounded slice of
+    # keyed rows, and this writes one file per partition instead of one per task.
+    merged.repartition(partition).write.mode("overwrite").partitionBy(partition).parquet(staging)
     (
         spark.read.parquet(staging)
         .write.mode("overwrite")

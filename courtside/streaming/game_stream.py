@@ -64,12 +64,16 @@ def upsert_by_key(spark: SparkSession, store: str, rows: DataFrame, key: str | l
     partition overwrite. Replaying the same ``rows`` gives the same store.
     """
     existing = _read_or_none(spark, store)
-    merged = rows
-    if existing is not None:
-        touched = rows.select(partition).distinct()
-        keys = [key] if isinstance(key, str) else list(key)
-        keep = existing.join(touched, partition, "left_semi").join(rows.select(*keys).distinct(), keys, "left_anti")
-        merged = keep.unionByName(rows.select(*existing.columns))
+    if existing is None:
+        # Nothing stored yet, so nothing is read back: write the rows in place.
+        rows.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            partition
+        ).parquet(store)
+        return
+    touched = rows.select(partition).distinct()
+    keys = [key] if isinstance(key, str) else list(key)
+    keep = existing.join(touched, partition, "left_semi").join(rows.select(*keys).distinct(), keys, "left_anti")
+    merged = keep.unionByName(rows.select(*existing.columns))
     # One task per partition value: a date or bucket holds a bounded slice of
     # keyed rows, and this writes one file per partition instead of one per task.
     merged.repartition(partition).write.mode("overwrite").partitionBy(partition).parquet(staging)

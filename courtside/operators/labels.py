@@ -36,10 +36,15 @@ def lead_change_flag() -> Column:
     )
 
 
-def label_aggregates(threshold: int | Column) -> list[Column]:
+def label_aggregates(threshold: int | Column, clamp: bool = False) -> list[Column]:
+    """Label aggregates over ``diff``. With ``clamp`` a side that never led
+    gets a largest lead of 0 instead of the unclamped extreme."""
     thr = threshold if isinstance(threshold, Column) else F.lit(threshold)
     home = F.max("diff").cast("int")
     away = F.abs(F.min("diff")).cast("int")
+    if clamp:
+        home = F.greatest(home, F.lit(0))
+        away = F.greatest(-F.min("diff").cast("int"), F.lit(0))
     return [
         ((home >= thr) & (away >= thr)).alias(LABEL),
         home.alias("home_max_lead"),
@@ -49,12 +54,13 @@ def label_aggregates(threshold: int | Column) -> list[Column]:
     ]
 
 
-def label_games(diffs: DataFrame, threshold: int = 5, game: str = GAME, event: str = EVENT) -> DataFrame:
+def label_games(diffs: DataFrame, threshold: int = 5, game: str = GAME, event: str = EVENT,
+                clamp: bool = False) -> DataFrame:
     """One label row per game present in ``diffs`` (columns game, event, diff)."""
     return (
         with_lead_signs(diffs, game, event)
         .groupBy(F.col(game).alias("game_id"))
-        .agg(*label_aggregates(threshold))
+        .agg(*label_aggregates(threshold, clamp))
     )
 
 

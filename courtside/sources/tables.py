@@ -9,6 +9,7 @@ checked against the schema instead of being trusted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.sources.schemas import SCHEMAS
@@ -52,3 +53,11 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def read_game_files(spark: SparkSession, path: str, name: str = "plays") -> DataFrame:
+    """Per-game CSV files (one file per game, named ``<game id>.csv`` or
+    ``<game id>_<kind>.csv``): a missing game id is taken from the file name."""
+    df = read_csv_landing(spark, path, name)
+    from_name = F.regexp_extract(F.col("_metadata.file_name"), r"^([0-9]+)", 1)
+    return df.withColumn("GAME_ID", F.coalesce(F.col("GAME_ID"), F.when(from_name != "", from_name)))

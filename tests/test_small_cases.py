@@ -18,6 +18,7 @@ from courtside.operators import form as FM
 from courtside.operators import labels as L
 from courtside.operators import prep as PR
 from courtside.operators import quality as Q
+from courtside.operators.plays import score_diffs
 from courtside.operators.team_games import efficiency_columns
 
 PLAYS = "GAME_ID string, EVENTNUM bigint, SCORE string, VISITORSCORE string, SCOREMARGIN string, ingested_at timestamp"
@@ -66,6 +67,13 @@ def test_labels_small_cases(spark, shuffle, repeat):
     assert away["game_volatility_score"] == pytest.approx(2.5)
 
 
+def test_clamped_leads(spark):
+    clamped = by_game(L.label_games(score_diffs(plays_df(spark, CASES)), clamp=True))
+    assert (clamped["home_ahead"]["home_max_lead"], clamped["home_ahead"]["away_max_lead"]) == (8, 0)
+    assert clamped["home_ahead"]["both_teams_led_5plus"] is False
+    assert (clamped["away_ahead"]["home_max_lead"], clamped["away_ahead"]["away_max_lead"]) == (0, 7)
+
+
 def test_unlisted_game_keeps_threshold(spark):
     ids = spark.createDataFrame([("swing",), ("no_plays",)], "game_id string")
     got = by_game(L.label_listed_games(ids, plays_df(spark, CASES)))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql.utils import AnalysisException
 
 from courtside.sources.schemas import SCHEMAS
-from courtside.sources.tables import read_csv_landing
+from courtside.sources.tables import read_csv_landing, read_game_files
 
 
 def _write(folder: str, name: str, header: list[str], rows: list[list[str]]) -> None:
@@ -23,6 +23,7 @@ def _write(folder: str, name: str, header: list[str], rows: list[list[str]]) ->
 def test_csv_landing_keeps_ids_as_text(spark):
     folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
     cols = SCHEMAS["teams"].names
+    # Made-up team row for the test.
     _write(folder, "teams.csv", cols, [["1610612737", "ATL", "Atlanta Hawks", "Atlanta", "Hawks", "1949"]])
     df = read_csv_landing(spark, folder, "teams")
     row = df.collect()[0]
@@ -41,3 +42,14 @@ def test_csv_header_mismatch_is_caught(spark):
     _write(folder, "teams.csv", swapped, [["ATL", "1610612737", "Atlanta Hawks", "Atlanta", "Hawks", "1949"]])
     with pytest.raises((AnalysisException, Exception)):
         read_csv_landing(spark, folder, "teams").collect()
+
+
+def test_game_id_from_file_name(spark):
+    folder = tempfile.mkdtemp(prefix="pbp-", dir="/tmp")
+    cols = SCHEMAS["plays"].names
+    row = ["" for _ in cols]
+    row[cols.index("EVENTNUM")] = "2"
+    row[cols.index("SCORE")] = "2"
+    _write(folder, "0022300001.csv", cols, [row])
+    got = read_game_files(spark, folder).collect()[0]
+    assert (got.GAME_ID, got.EVENTNUM, got.SCORE) == ("0022300001", 2, "2")

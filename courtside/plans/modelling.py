@@ -30,6 +30,7 @@ from courtside.operators.games import schedule_current
 from courtside.operators.labels import LABEL
 from courtside.operators.prep import stratified_folds
 from courtside.operators.team_games import team_games
+from courtside.plans.daily import run_daily_update
 from courtside.plans.quality import feature_table_profile, split_training_table
 from courtside.session import cut_lineage, scratch_path
 from courtside.sources.tables import read_table
@@ -392,10 +393,13 @@ def fixtures_on(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
 
 
 def predict_tomorrow(spark: SparkSession, root: str, as_of: dt.date | None = None, model_dir: str | None = None,
-                     export_dir: str | None = None) -> DataFrame:
+                     export_dir: str | None = None, update_store: str | None = None) -> DataFrame:
     """Score tomorrow's scheduled games with the saved best model, each team's
-    form taken from strictly before the game date, and export them as CSV."""
+    form taken from strictly before the game date, and export them as CSV.
+    With ``update_store`` the daily update for ``as_of`` runs first."""
     as_of = as_of or default_prediction_date(spark, root)
+    if update_store:
+        run_daily_update(spark, root, update_store, as_of)
     fixtures = fixtures_on(spark, root, as_of + dt.timedelta(days=1))
     sides = fixtures.select(
         "GAME_ID", "game_date",

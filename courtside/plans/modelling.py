@@ -177,6 +177,22 @@ def run_training(spark: SparkSession, root: str, out_dir: str | None = None, pro
     return run
 
 
+_RUNS: dict[tuple[str, str], TrainingRun] = {}
+
+
+def training_run(spark: SparkSession, root: str) -> TrainingRun:
+    """The training run of ``root`` in this Spark application, trained once.
+
+    Landed tables are immutable within an application, so the jobs that need
+    the selected model (scoring, summaries, split metrics, predictions) share
+    one run instead of retraining the four models each time.
+    """
+    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    if key not in _RUNS:
+        _RUNS[key] = run_training(spark, root)
+    return _RUNS[key]
+
+
 def summary_table(spark: SparkSession, run: TrainingRun) -> DataFrame:
     rows = [
         (run.run_time, run.best, r["model"], r["split"], m, None if r[m] is None else float(r[m]))
@@ -188,7 +204,7 @@ def summary_table(spark: SparkSession, run: TrainingRun) -> DataFrame:
 
 
 def train_and_select(spark: SparkSession, root: str) -> DataFrame:
-    run = run_training(spark, root)
+    run = training_run(spark, root)
     rows = [(r["model"], r["split"], *[None if r[m] is None else float(r[m]) for m in METRICS], r["model"] == run.best)
             for r in run.metrics]
     return spark.createDataFrame(
@@ -199,7 +215,7 @@ def train_and_select(spark: SparkSession, root: str) -> DataFrame:
 
 def training_summary(spark: SparkSession, root: str) -> DataFrame:
     """The saved JSON summary of a training run, read back."""
-    run = run_training(spark, root)
+    run = training_run(spark, root)
     return spark.read.schema(
         "run_time timestamp, best_model string, model string, split string, metric string, value double"
     ).json(f"{run.saved_to}/summary")
@@ -207,7 +223,7 @@ def training_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def split_evaluation(spark: SparkSession, root: str, split: str = "test") -> DataFrame:
     """Score one named split with the selected model and record its metrics."""
-    run = run_training(spark, root, profile=False)
+    run = training_run(spark, root)
     table = _split(spark, root)
     scored = _scored(run.models[run.best], table.where(F.col("split") == split), run.best)
     s = scored.withColumnRenamed("probability", "y_prob").withColumnRenamed("prediction", "y_pred")
@@ -239,7 +255,7 @@ def model_save_load(spark: SparkSession, root: str) -> DataFrame:
 
 def score_games(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Score the test split with a saved model (trained and saved first when no folder is given)."""
-    model_dir = model_dir or run_training(spark, root, profile=False).saved_to
+    model_dir = model_dir or training_run(spark, root).saved_to
     model, _ = C.load(model_dir)
     test = _split(spark, root).where(F.col("split") == "test")
     return C.score(model, test, ["game_id"])
@@ -413,7 +429,7 @@ def predict_tomorrow(spark: SparkSession, root: str, as_of: dt.date | None = Non
     paired = M.pair_sides(sided, "GAME_ID", "is_home", F.col("form"))
     cols = M.matchup_columns()
     feats = paired.select("GAME_ID", *[cols[c].alias(c) for c in M.MATCHUP_FEATURES])
-    model_dir = model_dir or run_training(spark, root, profile=False).saved_to
+    model_dir = model_dir or training_run(spark, root).saved_to
     model, _ = C.load(model_dir)
     scored = C.score(model, feats, ["GAME_ID"])
     out = fixtures.join(scored, "GAME_ID").select(

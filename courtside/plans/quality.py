@@ -103,10 +103,18 @@ def iqr_remove(spark: SparkSession, root: str, cutoff: dt.date = CUTOFF,
     return model.transform(rows).select(*KEY, "PTS", "PLUS_MINUS", "TOV")
 
 
+_SPLITS: dict[tuple[str, str], DataFrame] = {}
+
+
 def split_training_table(spark: SparkSession, root: str) -> DataFrame:
-    """The training table with its chronological split, materialised once."""
-    table = training_table(spark, root)
-    return cut_lineage(PR.chronological_split(table, "game_date", "game_id"))
+    """The training table with its chronological split, materialised once per
+    application and root (landed tables are immutable within an application)
+    and shared by the preparation and model jobs."""
+    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    if key not in _SPLITS:
+        table = training_table(spark, root)
+        _SPLITS[key] = cut_lineage(PR.chronological_split(table, "game_date", "game_id"))
+    return _SPLITS[key]
 
 
 def chronological_split(spark: SparkSession, root: str) -> DataFrame:

@@ -56,8 +56,10 @@ def increment(spark: SparkSession, root: str, run_dates: DataFrame, include_toda
         # statistics skip row groups. Larger listings fall back to the joins.
         wanted = F.col("GAME_ID").isin([r.GAME_ID for r in ids])
         plays, box = plays.where(wanted), box.where(wanted)
-    ready = games_with_details(listed, plays, box)
-    labels = labels_from_plays(plays.join(ready.select("GAME_ID"), "GAME_ID", "left_semi"))
+    # Games with a box score; the inner join with the labels (which exist only
+    # for games with plays) completes the "both arrived" check in one plays scan.
+    ready = listed.join(box.select("GAME_ID").distinct(), "GAME_ID", "left_semi")
+    labels = labels_from_plays(plays.join(listed.select("GAME_ID"), "GAME_ID", "left_semi"))
     return ready.select(F.col("GAME_ID").alias("game_id"), "game_date").join(labels, "game_id").select(
         "game_id", "game_date", *LABEL_COLUMNS, F.lit(5).alias("threshold")
     )

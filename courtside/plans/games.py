@@ -116,11 +116,13 @@ def boxscore_fetch_list(spark: SparkSession, root: str) -> DataFrame:
 
 def complete_games(spark: SparkSession, root: str) -> DataFrame:
     """Listed games whose plays and box score both arrived, with their label."""
+    # Labels exist exactly for games with plays, so the inner join below is the
+    # plays check and the plays table is scanned once.
     plays = read_table(spark, root, "plays")
-    box = read_table(spark, root, "box_players")
-    games = G.games_with_details(G.distinct_games(read_table(spark, root, "game_logs")), plays, box)
-    labels = labels_from_plays(plays.join(games, "GAME_ID", "left_semi")).withColumnRenamed("game_id", "GAME_ID")
-    return games.join(labels, "GAME_ID", "left").select("GAME_ID", LABEL, "home_max_lead", "away_max_lead")
+    box = read_table(spark, root, "box_players").select("GAME_ID").distinct()
+    games = G.distinct_games(read_table(spark, root, "game_logs")).join(box, "GAME_ID", "left_semi")
+    labels = labels_from_plays(plays).withColumnRenamed("game_id", "GAME_ID")
+    return games.join(labels, "GAME_ID").select("GAME_ID", LABEL, "home_max_lead", "away_max_lead")
 
 
 def fetch_failure_report(spark: SparkSession, root: str) -> DataFrame:

@@ -235,13 +235,13 @@ def split_evaluation(spark: SparkSession, root: str, split: str = "test") -> Dat
 
 
 def model_save_load(spark: SparkSession, root: str) -> DataFrame:
-    """Every model scores the test split the same before saving and after loading."""
+    """Every model of the training run scores the test split the same before
+    saving and after loading."""
     table = _split(spark, root)
-    train = _train(table).cache()
     test = table.where(F.col("split") == "test")
     out = None
     base = scratch_path(spark, "models")
-    models = fit_all(train)
+    models = training_run(spark, root).models
     for name in C.MODELS:
         model = models[name]
         before = C.score(model, test, ["game_id"]).withColumnRenamed("probability", "prob_before").drop("prediction")

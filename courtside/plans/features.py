@@ -45,12 +45,14 @@ def efficiency_metrics(spark: SparkSession, root: str) -> DataFrame:
     return _team_games(spark, root).select(*KEY, *[v.alias(k) for k, v in cols.items()])
 
 
-def rolling_stat_means(spark: SparkSession, root: str, windows: tuple[int, ...] = (10, 20)) -> DataFrame:
-    cols = FM.rolling_stat_means(FM.COUNTING_STATS, list(windows))
+def rolling_stat_means(spark: SparkSession, root: str, windows: tuple[int, ...] = (10, 20),
+                       stats: tuple[str, ...] = ("PTS", "TOV")) -> DataFrame:
+    """Rolling means of counting stats over the last n games; pass
+    ``stats=FM.COUNTING_STATS`` for all thirteen."""
+    cols = FM.rolling_stat_means(list(stats), list(windows))
+    names = [f"{s.lower()}_l{n}" for s in stats for n in windows]
     out = latest_team_games(read_table(spark, root, "game_logs"), by_game=False).withColumns(cols)
-    return out.select(*KEY, "pts_l10", "pts_l20", "tov_l10", "tov_l20") if tuple(windows) == (10, 20) else out.select(
-        *KEY, *cols.keys()
-    )
+    return out.select(*KEY, *names)
 
 
 def rolling_four_factors(spark: SparkSession, root: str, n: int = 10) -> DataFrame:

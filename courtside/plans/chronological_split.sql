@@ -100,7 +100,7 @@ WITH tg0 AS (
     h.ftr_l10 - a.ftr_l10 AS ftr_l10_diff,
     abs(h.pts_l10 - a.pts_l10) AS competitive_balance,
     abs(h.win_pct - a.win_pct) AS win_pct_diff,
-    CASE WHEN abs(h.win_pct - a.win_pct) < 0.15 THEN 1.0 ELSE 0.0 END AS evenly_matched,
+    CAST(CASE WHEN abs(h.win_pct - a.win_pct) < 0.15 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS evenly_matched,
     h.std_point_diff + a.std_point_diff AS combined_volatility,
     (h.close_game_pct + a.close_game_pct) / 2 AS combined_close_game_pct,
     (h.pace_l10 + a.pace_l10) / 2 AS combined_pace,

@@ -6,7 +6,7 @@ only), a vector assembler and the MLlib classifier. Each fit is a series of
 distributed jobs over the cached training rows; only model parameters and
 statistics reach the driver.
 
-Objectives follow the reference models where MLlib allows:
+Each model, and how its objective maps onto MLlib:
 
 * ``logistic_regression``: class-weighted (n / (2 * class count)) L2 logistic
   regression minimising sum(w * log loss) + 0.5 * |beta|^2. MLlib minimises the

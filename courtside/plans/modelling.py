@@ -283,8 +283,8 @@ def cross_validate(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -
     return long.groupBy("model", "metric").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
 
 
-# Search grids of the two tree families under MLlib parameter names. The values
-# are the original models' grids; "unlimited depth" is MLlib's depth cap of 30,
+# Search grids of the two tree families under MLlib parameter names:
+# "unlimited depth" is MLlib's depth cap of 30,
 # "all features" is "all", the column share is a feature-subset fraction, and
 # minimum split and minimum child weight act through the leaf minimum.
 FOREST_GRID = {

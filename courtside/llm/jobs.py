@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import contamination, lines, personal, secrets, similarity
+from courtside.llm import bpe, contamination, lines, personal, secrets, similarity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -54,3 +54,17 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Every document's personal data: addresses, card and phone numbers, and what the classifier adds."""
     return _span_report(personal.find_personal_data(_table(spark, root, "documents")), ("email", "ip", "card", "phone"))
+
+
+def token_digests(tokens: DataFrame) -> DataFrame:
+    """Number of ids, and digests of the ids as text and of the bytes that they decode to."""
+    decoded = bpe.decode_ids(tokens)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again, as counts and digests."""
+    return token_digests(bpe.encode_texts(_table(spark, root, "documents")))

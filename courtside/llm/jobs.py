@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import bpe, contamination, lines, personal, secrets, similarity
+from courtside.llm import bpe, contamination, lines, personal, quality, secrets, similarity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -68,3 +68,11 @@ def token_digests(tokens: DataFrame) -> DataFrame:
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as counts and digests."""
     return token_digests(bpe.encode_texts(_table(spark, root, "documents")))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's word statistics and whether the quality rules keep it."""
+    docs = _table(spark, root, "documents")
+    model = quality.train_line_model(docs, _table(spark, root, "labels"))
+    return quality.judge_documents(docs, model).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "content_share")

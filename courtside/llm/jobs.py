@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import bpe, contamination, lines, personal, quality, secrets, similarity
+from courtside.llm import bpe, chat, contamination, lines, personal, quality, secrets, sharding, similarity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -76,3 +76,15 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     model = quality.train_line_model(docs, _table(spark, root, "labels"))
     return quality.judge_documents(docs, model).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "content_share")
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Conversations formatted as training windows, and what can be read back from them."""
+    return chat.read_back(chat.chat_windows(turns))
+
+
+def shard_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's shard and slot, with equal texts together and row counts even."""
+    placed = sharding.balanced_shards(_table(spark, root, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))

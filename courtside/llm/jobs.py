@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import bpe, chat, contamination, lines, personal, quality, secrets, sharding, similarity
+from courtside.llm import bpe, chat, contamination, lines, personal, quality, secrets, sharding, similarity, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -56,13 +56,13 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     return _span_report(personal.find_personal_data(_table(spark, root, "documents")), ("email", "ip", "card", "phone"))
 
 
-def token_digests(tokens: DataFrame) -> DataFrame:
-    """Number of ids, and digests of the ids as text and of the bytes that they decode to."""
+def token_digests(tokens: DataFrame, *more: str) -> DataFrame:
+    """Number of ids, and digests of the ids as text and of the bytes that they decode to; ``more`` names other columns to keep."""
     decoded = bpe.decode_ids(tokens)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), *more)
 
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
@@ -88,3 +88,12 @@ def shard_assignment(spark: SparkSession, root: str) -> DataFrame:
     placed = sharding.balanced_shards(_table(spark, root, "documents"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity; a fifth of the labels is held out of training to measure it."""
+    docs = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scorer = toxicity.train_toxicity(docs, _table(spark, root, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, scorer).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

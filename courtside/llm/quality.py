@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm import buffers
+from courtside.llm.samples import labelled_texts
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -190,14 +191,8 @@ def train_line_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     poor ones count as boilerplate unless a first model, fitted on the
     documents' labels alone, finds them closer to those of good documents.
     """
-    chosen = (
-        labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
-        .select(F.col(id_col).alias("__id"), F.col(label_col).cast("int").alias("label"))
-        .orderBy(F.xxhash64("__id"), "__id", "label").limit(TRAIN_DOCS))
-    rows = (
-        docs.select(F.col(id_col).alias("__id"), F.col(text_col).cast("string").alias("text"))
-        .join(F.broadcast(chosen), "__id").select("label", "text")
-        .mapInArrow(_line_features, "label int, lines array<float>").collect())
+    rows = labelled_texts(docs, labels, label_col, TRAIN_DOCS, id_col, text_col).mapInArrow(
+        _line_features, "label int, lines array<float>").collect()
     rows.sort(key=lambda r: (r["label"], r["lines"]))
     if len({r["label"] for r in rows}) < 2:
         return None

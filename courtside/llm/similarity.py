@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm import buffers
@@ -25,6 +25,8 @@ from courtside.session import cut_lineage
 WORDS = 5
 PERCENT = 80
 FRAGMENTS = 8
+FILTER_BITS = 1 << 24
+"""Size of the filter that tells tasks which documents to read again. When it fills up they read more, never fewer."""
 ZONE = 0.3
 """Share of the hash range that decides which documents can have no partner; above 1 - PERCENT / 100."""
 
@@ -70,37 +72,61 @@ def _sizes(batches, width):
 
 
 def _zone(batches, width):
-    """Only n-grams whose hash lies in the zone, so a shared one is seen from both sides."""
+    """N-grams whose hash lies in the zone, so a shared one is seen from both sides, and a row with each set's size."""
     for ids, grams, cuts in _batches(batches, width):
         keep = np.flatnonzero(grams < np.uint64(int(ZONE * 2**64)))
         owner = np.searchsorted(cuts, keep, side="right") - 1
+        own = buffers.mix(np.asarray(ids).astype(np.int64).view(np.uint64)) | np.uint64(1 << 63)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(grams[keep].view(np.int64)), ids.take(pa.array(owner)), pa.array(np.diff(cuts)[owner].astype(np.int32))],
-            ["gram", "id", "n"])
+            [pa.array(np.r_[(grams[keep] >> np.uint64(16)).view(np.int64), own.view(np.int64)]),
+             pa.concat_arrays([ids.take(pa.array(owner)), ids]),
+             pa.array(np.r_[np.zeros(len(keep), np.int32), np.diff(cuts).astype(np.int32)])], ["gram", "id", "n"])
 
 
-def _fragments(batches, width):
-    """One row per document and fragment, with a digest of the whole set."""
+def _classes(batches, width):
+    """A digest of each document's set; equal sets have equal digests."""
     for ids, grams, cuts in _batches(batches, width):
-        docs = len(cuts) - 1
-        owner = np.repeat(np.arange(docs), np.diff(cuts))
-        part = (grams >> np.uint64(61)).astype(np.int64) if len(grams) else np.zeros(0, np.int64)
-        key = owner * FRAGMENTS + part
-        begin = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, np.int64)
         digests = [hashlib.blake2b(grams[a:b].tobytes(), digest_size=16).digest()
                    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
-        held = owner[begin]
-        values = pa.ListArray.from_arrays(pa.array(np.r_[begin, len(grams)].astype(np.int32)), pa.array(grams.view(np.int64)))
+        yield pa.RecordBatch.from_arrays([ids, pa.array(digests, pa.binary())], ["id", "same"]).filter(pa.array(np.diff(cuts) > 0))
+
+
+def _grams(batches, width):
+    for ids, grams, cuts in _batches(batches, width):
+        owner = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
         yield pa.RecordBatch.from_arrays(
-            [ids.take(pa.array(held)), pa.array(np.diff(cuts)[held].astype(np.int32)), pa.array(digests, pa.binary()).take(pa.array(held)),
-             pa.array(part[begin].astype(np.int32)), pa.array(begin == cuts[held]), values],
-            ["id", "n", "same", "fragment", "leads", "grams"])
+            [pa.array(grams.view(np.int64)), ids.take(pa.array(owner)), pa.array(np.diff(cuts)[owner].astype(np.int32))], ["gram", "id", "n"])
+
+
+def _slot(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
 
+def _among(docs: DataFrame, ids: DataFrame, read, width: int, schema: str) -> DataFrame:
+    """``read`` applied to the documents in ``ids``, and to a few others that share a bit of the filter with them."""
+    words = ids.select(_slot("id").alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toPandas()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def some() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                slot = np.asarray(batch.column(2))
+                yield batch.filter(pa.array(shared.value[slot >> 6] >> (slot & 63) & 1 == 1))
+        return read(some(), width)
+
+    return docs.withColumn("slot", _slot("id")).mapInArrow(chosen, schema)
+
+
+def _linked(pairs: DataFrame, ordered: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose n-gram sets are similar enough: partial overlaps summed over fragments."""
-    left = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("grams").alias("grams_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("grams").alias("grams_b"))
+    cut = ordered.select("id", "n", F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.lit(FRAGMENTS - 1)),
+        lambda f: F.filter("grams", lambda g: F.shiftrightunsigned(g, 61).cast("int") == f))).alias("fragment", "grams"))
+    left = cut.select(F.col("id").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("grams").alias("grams_a"))
+    right = cut.select(F.col("id").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("grams").alias("grams_b"))
     parts = pairs.join(left, "a").join(right, ["b", "fragment"])
     shared = parts.groupBy("a", "b", "n_a", "n_b").agg(
         F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("shared"))
@@ -116,39 +142,38 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     it has fewer. Two documents link when 100 * |intersection| >= percent *
     |union|, and a component is named by its smallest id. Documents without
     words (or a null text) are alone; a null id gets a null component. Ids are
-    expected to be unique: of rows that share one, a single row is compared.
+    expected to be unique; rows that share one get the same component.
 
     A document more than ``100 - percent`` per cent of whose n-grams occur
     nowhere else can't link with anything; that is settled first on the part
     of the order that ``ZONE`` names, and only the others' sets are compared.
+    Equal sets are compared once.
     """
     base = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     known = base.where("id is not null")
     zone = known.mapInArrow(partial(_zone, width=width), "gram long, id long, n int")
-    alone = (
+    able = (
         zone.groupBy("gram").agg(F.count(F.lit(1)).alias("docs"), F.max("id").alias("id"), F.max("n").alias("n"))
-        .where("docs = 1").groupBy("id", "n").count()
-        .where(100 * F.col("count") > (100 - percent) * F.col("n")).select("id")
+        .where("docs = 1").groupBy("id").agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 0).alias("alone"))
+        .where((F.col("n") == 0) | (100 * F.col("alone") <= (100 - percent) * F.col("n")))
     )
-    sets = cut_lineage(
-        known.join(alone, "id", "left_anti").dropDuplicates(["id"])
-        .mapInArrow(partial(_fragments, width=width), "id long, n int, same binary, fragment int, leads boolean, grams array<long>")
-    )
-    members = sets.where("leads").select("id", "same")
+    members = cut_lineage(_among(known, able, _classes, width, "id long, same binary"))
     classes = members.groupBy("same").agg(F.min("id").alias("first"))
-    firsts = sets.join(classes.select(F.col("first").alias("id")), "id", "left_semi").select("id", "n", "fragment", "grams")
+    grams = _among(known, classes.select(F.col("first").alias("id")), _grams, width, "gram long, id long, n int")
 
-    # Rare n-grams first: partners must share one among the first n - ceil(percent of n) + 1.
-    grams = firsts.select("id", "n", F.explode("grams").alias("gram"))
+    # The global order has rare n-grams first. Those of a single document can't overlap and are only counted.
     common = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
-    by_doc = Window.partitionBy("id")
-    prefix = cut_lineage(
-        grams.join(common, "gram")
-        .withColumn("place", F.row_number().over(by_doc.orderBy("docs", "gram")))
-        .withColumn("place", F.col("place") + F.col("n") - F.count(F.lit(1)).over(by_doc))
-        .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
-        .select("gram", "id", "n", "place")
+    least = F.ceil(F.col("n") * percent / 100).cast("int")
+    ordered = cut_lineage(
+        grams.join(common, "gram").groupBy("id").agg(
+            F.max("n").alias("n"), F.array_sort(F.collect_set(F.struct("docs", "gram"))).alias("grams"))
+        .where(F.size("grams") >= least).select("id", "n", F.transform("grams", lambda g: g["gram"]).alias("grams"))
     )
+    # Partners must share an n-gram among the first n - least + 1 of both.
+    before = F.col("n") - F.size("grams")
+    prefix = cut_lineage(
+        ordered.select("id", "n", before.alias("before"), F.posexplode(F.slice("grams", 1, F.size("grams") - least + 1)).alias("place", "gram"))
+        .select("gram", "id", "n", (F.col("before") + F.col("place") + 1).alias("place")))
     close = 100 * F.least("n", "n_2") >= percent * F.greatest("n", "n_2")
 
     hub = prefix.groupBy("gram").agg(F.min_by(F.struct("id", "n"), F.xxhash64("gram", "id")).alias("hub"))
@@ -157,7 +182,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .where((F.col("id") != F.col("id_2")) & close)
         .select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct()
     )
-    first_links = cut_lineage(_linked(first_pairs, firsts, percent))
+    first_links = cut_lineage(_linked(first_pairs, ordered, percent))
     found = components(first_links)
 
     # What is left: pairs from different components, each with one side outside the n-gram's main component.
@@ -176,13 +201,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         outside.join(other, "gram").where((F.col("component") != F.col("component_2")) & close & possible)
         .select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct()
     )
-    more = _linked(rest, firsts, percent)
+    more = _linked(rest, ordered, percent)
     final = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     placed = (
         members.join(classes, "same")
         .join(final.withColumnRenamed("node", "first"), "first", "left")
-        .select("id", F.coalesce("component", "first").alias("component"))
+        .groupBy("id").agg(F.min(F.coalesce("component", "first")).alias("component"))
     )
     sizes = base.mapInArrow(partial(_sizes, width=width), "id long, n long")
     return sizes.join(placed, "id", "left").select(

@@ -27,6 +27,7 @@ PERCENT = 80
 FRAGMENTS = 8
 FILTER_BITS = 1 << 24
 """Size of the filter that tells tasks which documents to read again. When it fills up they read more, never fewer."""
+HUB_ROUNDS = 2
 ZONE = 0.3
 """Share of the hash range that decides which documents can have no partner; above 1 - PERCENT / 100."""
 
@@ -133,6 +134,10 @@ def _linked(pairs: DataFrame, ordered: DataFrame, percent: int) -> DataFrame:
     return shared.where(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
 
 
+def _as_links(components_: DataFrame) -> DataFrame:
+    return components_.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       width: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """(id, n_shingles, component_id) of every document.
@@ -176,19 +181,20 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .select("gram", "id", "n", (F.col("before") + F.col("place") + 1).alias("place")))
     close = 100 * F.least("n", "n_2") >= percent * F.greatest("n", "n_2")
 
-    hub = prefix.groupBy("gram").agg(F.min_by(F.struct("id", "n"), F.xxhash64("gram", "id")).alias("hub"))
-    first_pairs = (
-        prefix.join(hub.select("gram", F.col("hub.id").alias("id_2"), F.col("hub.n").alias("n_2")), "gram")
-        .where((F.col("id") != F.col("id_2")) & close)
-        .select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct()
-    )
-    first_links = cut_lineage(_linked(first_pairs, ordered, percent))
-    found = components(first_links)
+    # One partner for each rare n-gram of a document, a new one each round, while they are in different components.
+    labelled, found = prefix.withColumn("component", F.col("id")), None
+    for turn in range(HUB_ROUNDS):
+        hub = labelled.groupBy("gram").agg(F.min_by(F.struct("id", "n", "component"), F.xxhash64(F.lit(turn), "gram", "id")).alias("hub"))
+        pairs = (
+            labelled.join(hub.select("gram", *(F.col(f"hub.{c}").alias(f"{c}_2") for c in ("id", "n", "component"))), "gram")
+            .where((F.col("component") != F.col("component_2")) & close)
+            .select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct())
+        links = _linked(pairs, ordered, percent)
+        found = components(links if found is None else links.unionByName(_as_links(found)))
+        labelled = cut_lineage(
+            prefix.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id")))
 
     # What is left: pairs from different components, each with one side outside the n-gram's main component.
-    labelled = cut_lineage(
-        prefix.join(found.withColumnRenamed("node", "id"), "id", "left")
-        .withColumn("component", F.coalesce("component", "id")))
     main = (
         labelled.groupBy("gram", "component").count().groupBy("gram")
         .agg(F.max_by("component", "count").alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
@@ -202,7 +208,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct()
     )
     more = _linked(rest, ordered, percent)
-    final = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+    final = components(_as_links(found).unionByName(more))
 
     placed = (
         members.join(classes, "same")

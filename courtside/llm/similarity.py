@@ -27,7 +27,6 @@ PERCENT = 80
 FRAGMENTS = 8
 FILTER_BITS = 1 << 24
 """Size of the filter that tells tasks which documents to read again. When it fills up they read more, never fewer."""
-HUB_ROUNDS = 2
 ZONE = 0.3
 """Share of the hash range that decides which documents can have no partner; above 1 - PERCENT / 100."""
 
@@ -178,18 +177,24 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     before = F.col("n") - F.size("grams")
     prefix = cut_lineage(
         ordered.select("id", "n", before.alias("before"), F.posexplode(F.slice("grams", 1, F.size("grams") - least + 1)).alias("place", "gram"))
-        .select("gram", "id", "n", (F.col("before") + F.col("place") + 1).alias("place")))
+        .select("gram", "id", "n", "before", (F.col("before") + F.col("place") + 1).alias("place")))
     close = 100 * F.least("n", "n_2") >= percent * F.greatest("n", "n_2")
 
-    # One partner for each rare n-gram of a document, a new one each round, while they are in different components.
-    labelled, found = prefix.withColumn("component", F.col("id")), None
-    for turn in range(HUB_ROUNDS):
-        hub = labelled.groupBy("gram").agg(F.min_by(F.struct("id", "n", "component"), F.xxhash64(F.lit(turn), "gram", "id")).alias("hub"))
+    # One partner for each rare n-gram of a document while they are in different components: first the
+    # document with the fewest n-grams of its own, which edited copies are closest to, then any.
+    labelled, found, turn = prefix.withColumn("component", F.col("id")), None, 0
+    while True:
+        luck = F.xxhash64(F.lit(turn), "gram", "id")
+        luck = luck if turn else F.struct(F.col("before") / F.col("n"), F.xxhash64("id"))
+        hub = labelled.groupBy("gram").agg(F.min_by(F.struct("id", "n", "component"), luck).alias("hub"))
         pairs = (
             labelled.join(hub.select("gram", *(F.col(f"hub.{c}").alias(f"{c}_2") for c in ("id", "n", "component"))), "gram")
             .where((F.col("component") != F.col("component_2")) & close)
             .select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct())
-        links = _linked(pairs, ordered, percent)
+        links = cut_lineage(_linked(pairs, ordered, percent))
+        if found is not None and links.isEmpty():
+            break
+        turn += 1
         found = components(links if found is None else links.unionByName(_as_links(found)))
         labelled = cut_lineage(
             prefix.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id")))

@@ -17,6 +17,8 @@ SHARDS = 40
 ROUNDS = 4
 ROW_BYTES = 16
 """What a document takes in a shard besides its text."""
+SPREAD = 1.25
+"""Room that a link's shards have for each of its documents, so that other links' documents fit in too."""
 
 
 def text_link(text: Column) -> Column:
@@ -24,22 +26,23 @@ def text_link(text: Column) -> Column:
     return F.when(text.isNotNull(), F.unhex(F.md5(text.cast("binary"))))
 
 
-def _moved(state: DataFrame, shards: int, capacity: int) -> DataFrame:
+def _moved(state: DataFrame, turn: int, capacity: int) -> DataFrame:
     """One round: ``state`` with the shard that each document goes to, and whether it moves."""
     linked = state.where("link is not null")
     votes = linked.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
-    # The shards with most of a link's documents; more than one only where they don't fit into one.
+    # The shards with most of a link's documents; more than one only where they would fill one.
     ballot = F.reverse(F.array_sort(F.collect_list(F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard"))))
     wanted = votes.groupBy("link").agg(F.sum("n").alias("size"), ballot.alias("ballot")).where("size > 1").select(
-        "link", F.array_sort(F.transform(F.slice("ballot", 1, F.ceil(F.col("size") / capacity).cast("int")), lambda v: v["shard"])).alias("wanted"))
+        "link", F.array_sort(F.transform(F.slice("ballot", 1, F.ceil(F.col("size") * SPREAD / capacity).cast("int")), lambda v: v["shard"])).alias("wanted"))
     wishes = state.join(wanted, "link", "left").withColumn(
         "wish", F.coalesce(F.element_at("wanted", (F.pmod(F.xxhash64("id", "size"), F.size("wanted")) + 1).cast("int")), "shard"))
-    # A shard takes the share of the documents moving in that it has room for, whole links at a time.
+    # A shard takes the share of the documents moving in that it has room for, whole links at a time
+    # unless a link fills more than one shard.
     stays = F.col("link").isNotNull() & F.col("wanted").isNotNull() & (F.col("wish") == F.col("shard"))
     room = wishes.groupBy("wish").agg(
         F.count_if(stays).alias("staying"), F.count_if(F.col("wish") != F.col("shard")).alias("coming")
     ).select("wish", ((F.lit(capacity) - F.col("staying")) / F.greatest("coming", F.lit(1))).alias("open"))
-    luck = F.pmod(F.xxhash64(F.lit("turn"), "link"), F.lit(1 << 20)) / (1 << 20)
+    luck = F.pmod(F.xxhash64(F.lit(turn), "link", F.when(F.size("wanted") > 1, F.col("id"))), F.lit(1 << 20)) / (1 << 20)
     return wishes.join(F.broadcast(room), "wish").select(
         *(F.col(c) for c in state.columns if c not in ("shard", "moves")),
         F.when(luck < F.col("open"), F.col("wish")).otherwise(F.col("shard")).alias("shard"),
@@ -80,8 +83,8 @@ def balanced_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         (text_link(text) if link is None else link).alias("link"),
         F.pmod(F.xxhash64(F.col(id_col)), F.lit(shards)).cast("int").alias("shard")))
     total = state.count()
-    for _ in range(rounds):
-        state = cut_lineage(_moved(state, shards, max(1, total // shards)))
+    for turn in range(rounds):
+        state = cut_lineage(_moved(state, turn, max(1, total // shards)))
         if not state.where("moves").limit(1).count():
             break
 

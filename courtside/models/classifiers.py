@@ -131,26 +131,16 @@ def save(model: PipelineModel, path: str, name: str, features: list[str], metric
         "params": {p.name: str(v) for p, v in stage.extractParamMap().items()} | (params or {}),
         "metrics": metrics,
     }
-    spark.createDataFrame([(json.dumps(meta),)], "metadata string").coalesce(1).write.mode("overwrite").text(
-        f"{target}/metadata"
-    )
+    for value, place in ((json.dumps(meta), f"{target}/metadata"), (kind, f"{path.rstrip('/')}/current")):
+        spark.createDataFrame([(value,)], "value string").coalesce(1).write.mode("overwrite").text(place)
     return target
 
 
 def load(path: str) -> tuple[PipelineModel, dict]:
-    """Load a saved model: the ensemble if one was saved, else the baseline."""
+    """Load the model that was saved last under ``path``, of either family."""
     spark = SparkSession.getActiveSession()
-    errors = []
-    for kind in ("ensemble", "baseline"):
-        target = f"{path.rstrip('/')}/{kind}"
-        try:
-            model = PipelineModel.load(f"{target}/pipeline")
-        except Exception as exc:  # a missing kind is expected; try the next one
-            errors.append(str(exc)[:200])
-            continue
-        meta = json.loads(spark.read.text(f"{target}/metadata").first()[0])
-        return model, meta
-    raise FileNotFoundError(f"no saved model under {path}: {errors}")
+    kind = spark.read.text(f"{path.rstrip('/')}/current").first()[0]
+    return load_kind(f"{path.rstrip('/')}/{kind}")
 
 
 def load_kind(path: str) -> tuple[PipelineModel, dict]:

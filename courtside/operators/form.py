@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions import efficiency as E
-from courtside.operators.ordering import forward_fill, largest_group, running_sums
+from courtside.operators.ordering import forward_fill, running_sums
 from courtside.operators.team_games import efficiency_columns
 
 COUNTING_STATS = "PTS FGA FGM FG3M FTA FTM OREB DREB AST TOV STL BLK PF".split()
@@ -144,10 +144,8 @@ def _bounded_columns(n: int, base: Window | None, season_mean: Column | None = N
     return cols
 
 
-def team_form(team_games: DataFrame, n: int = 10, max_group_rows: int = 2_000_000) -> DataFrame:
-    """All form columns at window ``n``; chunked when a team-season is oversized."""
-    if largest_group(team_games, ["TEAM_ID", "season"]) > max_group_rows:
-        return chunked_team_form(team_games, n, chunk_rows=max(max_group_rows // 2, n))
+def team_form(team_games: DataFrame, n: int = 10) -> DataFrame:
+    """All form columns at window ``n``, one window per team and season."""
     return with_streak(team_games.withColumns(_bounded_columns(n, None)))
 
 

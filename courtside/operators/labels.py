@@ -168,13 +168,17 @@ def label_histograms(labels: DataFrame, bins: int = 20, measures: list[str] | No
         .withColumn("w", (F.col("hi") - F.col("lo")) / bins)
         .select("measure", "lo", "hi", "w")
     )
+
+    def edge(b: Column) -> Column:
+        return F.col("lo") + b * F.col("w")
+
+    # Division can land a value on an edge one bin off, so the bin is set right by the edges reported below.
+    guess = F.floor((F.col("x") - F.col("lo")) / F.col("w")).cast("int") + 1
+    settled = guess + F.when(F.col("x") >= edge(guess), 1).when(F.col("x") < edge(guess - 1), -1).otherwise(0)
     # One row per measure: a fixed-size table, safe to broadcast.
     counted = (
         long.join(F.broadcast(ranges), "measure")
-        .withColumn(
-            "bin",
-            F.least(F.floor((F.col("x") - F.col("lo")) / F.col("w")).cast("int") + 1, F.lit(bins)),
-        )
+        .withColumn("bin", F.least(settled, F.lit(bins)))
         .groupBy("measure", "bin")
         .agg(F.count(F.lit(1)).alias("games"))
     )

@@ -11,11 +11,11 @@ Home and away sides of a game are paired with one group-by on the game id
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.operators.labels import LABEL
-from courtside.operators.ordering import forward_fill, largest_group
+from courtside.operators.ordering import forward_fill
 
 FACTORS = ["efg_pct", "tov_pct", "orb_pct", "ftr"]
 
@@ -52,30 +52,21 @@ def asof_latest_before(
         F.col(form_key).cast("string").alias("_fkey"),
         F.struct(F.col(form_key).alias("form_game_id"), *[F.col(v) for v in values]).alias("_form"),
     )
-    w = (
-        Window.partitionBy("_team")
-        .orderBy("_date", "_kind", "_fkey")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        f.unionByName(r, allowMissingColumns=True)
-        .withColumn("form", F.last("_form", ignorenulls=True).over(w))
-        .where(F.col("_kind") == 0)
-        .select("_fixture.*", "form")
-    )
+    both = f.unionByName(r, allowMissingColumns=True)
+    filled = forward_fill(both, ["_date", "_kind", "_fkey"], ["_form"], part=["_team"], default=None)
+    return filled.where(F.col("_kind") == 0).select("_fixture.*", F.col("_form").alias("form"))
 
 
 def asof_self_before(
     rows: DataFrame, team: str, date: str, key: str, values: list[str], keep: list[str],
-    max_group_rows: int = 2_000_000,
 ) -> DataFrame:
     """For every row, the same team's latest row dated strictly before it.
 
     The special case of ``asof_latest_before`` where the fixtures are the form
     rows themselves: each row is emitted twice (as a fixture and as a form
     row) with one ``explode``, so the table is scanned and shuffled once.
-    When one team has more than ``max_group_rows`` rows, the running "last
-    form row" is a bucketed forward fill instead of one window per team.
+    The running "last form row" is a bucketed forward fill, so a team with
+    very many games is several tasks' work.
     """
     form = F.struct(F.col(key).alias("form_game_id"), *[F.col(v) for v in values])
     both = rows.select(
@@ -89,19 +80,8 @@ def asof_self_before(
         "_team", "_date", "_fixture", "_kind",
         F.when(is_form, F.col("_key")).alias("_fkey"), F.when(is_form, F.col("_f")).alias("_form"),
     )
-    if largest_group(rows, [team]) > max_group_rows:
-        filled = forward_fill(both, ["_date", "_kind", "_fkey"], ["_form"], part=["_team"], default=None)
-        return filled.where(F.col("_kind") == 0).select("_fixture.*", F.col("_form").alias("form"))
-    w = (
-        Window.partitionBy("_team")
-        .orderBy("_date", "_kind", "_fkey")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        both.withColumn("form", F.last("_form", ignorenulls=True).over(w))
-        .where(F.col("_kind") == 0)
-        .select("_fixture.*", "form")
-    )
+    filled = forward_fill(both, ["_date", "_kind", "_fkey"], ["_form"], part=["_team"], default=None)
+    return filled.where(F.col("_kind") == 0).select("_fixture.*", F.col("_form").alias("form"))
 
 
 def pair_sides(rows: DataFrame, game: str, is_home: str, side: Column, keep: list[str] | None = None) -> DataFrame:
@@ -164,11 +144,11 @@ def matchup_features(form: DataFrame) -> DataFrame:
     return paired.select(F.col("GAME_ID").alias("game_id"), *[cols[c].alias(c) for c in MATCHUP_FEATURES])
 
 
-def pregame_matchups(form: DataFrame, max_group_rows: int = 2_000_000) -> DataFrame:
+def pregame_matchups(form: DataFrame) -> DataFrame:
     """Per game with one home and one away row: matchup features built from
     each side's latest form strictly before the game date."""
     keep = ["TEAM_ID", "GAME_ID", "game_date", "is_home"]
-    sided = asof_self_before(form, "TEAM_ID", "game_date", "GAME_ID", FORM_VALUES, keep, max_group_rows)
+    sided = asof_self_before(form, "TEAM_ID", "game_date", "GAME_ID", FORM_VALUES, keep)
     paired = pair_sides(sided, "GAME_ID", "is_home", F.col("form"), keep=["game_date"])
     cols = matchup_columns()
     return paired.select(

@@ -19,11 +19,6 @@ from pyspark.sql import functions as F
 from courtside.session import cut_lineage
 
 
-def largest_group(df: DataFrame, keys: list[str]) -> int:
-    """Rows in the largest group of ``keys`` (one small aggregate; 0 when empty)."""
-    return df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-
-
 def _bucketed(df: DataFrame, part: list[str], order: list[str | Column], buckets: int | None) -> DataFrame:
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -31,11 +26,14 @@ def _bucketed(df: DataFrame, part: list[str], order: list[str | Column], buckets
     return cut_lineage(df.repartitionByRange(n, *keys).withColumn("_bucket", F.spark_partition_id()))
 
 
-MAX_GROUP_ROWS = 2_000_000
-
-
-def _plain_running(part: list[str], order: list[str | Column]) -> Window:
-    return Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _with_carry(ranged: DataFrame, carry: DataFrame, part: list[str]) -> DataFrame:
+    """Attach each bucket's carry-in; null group keys match each other."""
+    keys = ["_bucket", *part]
+    named = carry.withColumnsRenamed({k: f"_k_{k}" for k in keys})
+    same = F.lit(True)
+    for k in keys:
+        same = same & ranged[k].eqNullSafe(named[f"_k_{k}"])
+    return ranged.join(named, same).drop(*[f"_k_{k}" for k in keys])
 
 
 def running_sums(
@@ -44,18 +42,11 @@ def running_sums(
     order: list[str | Column],
     values: list[str],
     buckets: int | None = None,
-    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``<v>_cum``: the inclusive running sum of each value column within
     ``part``, in ``order`` (which should be total, or ties share a bucket but
     take an arbitrary order among themselves).
-
-    When every group fits one task (at most ``max_group_rows`` rows, one small
-    count to check) a plain window does the work; larger groups are bucketed.
     """
-    if largest_group(df, part) <= max_group_rows:
-        w = _plain_running(part, order)
-        return df.withColumns({f"{v}_cum": F.sum(v).over(w) for v in values})
     ranged = _bucketed(df, part, order, buckets)
     totals = ranged.groupBy("_bucket", *part).agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     before = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -68,31 +59,27 @@ def running_sums(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    out = ranged.join(carry, ["_bucket", *part])
+    out = _with_carry(ranged, carry, part)
     out = out.withColumns({f"{v}_cum": F.sum(v).over(inside) + F.col(f"_c_{v}") for v in values})
     return out.drop("_bucket", *[f"_c_{v}" for v in values])
 
 
 def global_row_number(
     df: DataFrame, order: list[str | Column], part: list[str] | None = None, name: str = "row_number",
-    buckets: int | None = None, max_group_rows: int = MAX_GROUP_ROWS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """1-based row number in ``order`` (within ``part``), computed bucket by bucket."""
-    out = running_sums(df.withColumn("_one", F.lit(1)), part or [], order, ["_one"], buckets, max_group_rows)
+    out = running_sums(df.withColumn("_one", F.lit(1)), part or [], order, ["_one"], buckets)
     return out.withColumnRenamed("_one_cum", name).drop("_one")
 
 
 def forward_fill(
     df: DataFrame, order: list[str | Column], values: list[str], part: list[str] | None = None,
-    default: float | None = 0.0, buckets: int | None = None, max_group_rows: int = MAX_GROUP_ROWS,
+    default: float | None = 0.0, buckets: int | None = None,
 ) -> DataFrame:
     """Replace nulls in ``values`` with the nearest earlier non-null value in
-    ``order``, then with ``default`` before any value (plain window when every
-    group fits one task, bucketed otherwise)."""
+    ``order``, then with ``default`` before any value."""
     part = part or []
-    if largest_group(df, part) <= max_group_rows:
-        w = _plain_running(part, order)
-        return df.withColumns({v: F.coalesce(F.last(v, ignorenulls=True).over(w), F.lit(default)) for v in values})
     ranged = _bucketed(df, part, order, buckets)
     order_struct = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
     lasts = ranged.groupBy("_bucket", *part).agg(
@@ -107,7 +94,7 @@ def forward_fill(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    out = ranged.join(carry, ["_bucket", *part])
+    out = _with_carry(ranged, carry, part)
     fill = {
         v: F.coalesce(F.last(v, ignorenulls=True).over(inside), F.col(f"_c_{v}"), F.lit(default))
         for v in values

@@ -23,8 +23,10 @@ from courtside.session import scratch_path
 from courtside.sources.tables import read_table
 from courtside.streaming.game_stream import GameResultStream, read_plays_stream, upsert_by_key
 
-PLAYS_FILE = "plays.parquet"
-PUSHDOWN_IDS = 10_000
+PLAYS_FILE = "play[s].parquet"
+"""A pattern, since a stream takes a plain path for a folder and this may be a single file too."""
+FILES_PER_BATCH = 64
+"""Landed files that one micro-batch takes, so a backlog arrives in several."""
 
 
 def listed_for_run_dates(game_logs: DataFrame, run_dates: DataFrame, include_today: bool = False) -> DataFrame:
@@ -50,12 +52,8 @@ def increment(spark: SparkSession, root: str, run_dates: DataFrame, include_toda
     plays = read_table(spark, root, "plays")
     box = read_table(spark, root, "box_players")
     listed = listed_for_run_dates(logs, run_dates, include_today).select("GAME_ID", "game_date").distinct().cache()
-    ids = listed.select("GAME_ID").limit(PUSHDOWN_IDS + 1).collect()
-    if len(ids) <= PUSHDOWN_IDS:
-        # A day's listing is small: push its ids into the scans so Parquet
-        # statistics skip row groups. Larger listings fall back to the joins.
-        wanted = F.col("GAME_ID").isin([r.GAME_ID for r in ids])
-        plays, box = plays.where(wanted), box.where(wanted)
+    # Only the listed games' plays and box scores go on; Spark broadcasts the list while it is small.
+    plays, box = (t.join(listed.select("GAME_ID"), "GAME_ID", "left_semi") for t in (plays, box))
     # Games with a box score; the inner join with the labels (which exist only
     # for games with plays) completes the "both arrived" check in one plays scan.
     ready = listed.join(box.select("GAME_ID").distinct(), "GAME_ID", "left_semi")
@@ -175,7 +173,7 @@ def daily_update_stream(spark: SparkSession, root: str, work_dir: str | None = N
     """Label games as their play-by-play files land; restart-safe via the checkpoint."""
     work_dir = work_dir or scratch_path(spark, "label-stream")
     job = GameResultStream(spark, work_dir, stream_labels)
-    stream = read_plays_stream(spark, root, file_glob=PLAYS_FILE)
+    stream = read_plays_stream(spark, f"{root}/{PLAYS_FILE}", max_files_per_trigger=FILES_PER_BATCH)
     job.run(stream, f"{work_dir}/checkpoint")
     return job.results().select(
         "game_id", LABEL, "home_max_lead", "away_max_lead", "total_lead_changes", "game_volatility_score", "first_landed"
@@ -186,7 +184,7 @@ def live_lead_tracker(spark: SparkSession, root: str, work_dir: str | None = Non
     """Per game: latest event, score and largest leads, kept current as plays stream in."""
     work_dir = work_dir or scratch_path(spark, "lead-tracker")
     job = GameResultStream(spark, work_dir, live_summary)
-    stream = read_plays_stream(spark, root, file_glob=PLAYS_FILE)
+    stream = read_plays_stream(spark, f"{root}/{PLAYS_FILE}", max_files_per_trigger=FILES_PER_BATCH)
     job.run(stream, f"{work_dir}/checkpoint")
     return job.results().select(
         "game_id", "last_eventnum", "home_score", "away_score", "home_max_lead", "away_max_lead", "plays_seen"

@@ -59,7 +59,7 @@ def game_calendar(spark: SparkSession, root: str) -> DataFrame:
     d = C.parse_date("GAME_DATE")
     return dates.select(
         "GAME_DATE",
-        d.alias("game_date"),
+        d.alias("parsed_date"),
         C.season_label(d).alias("season"),
         C.in_season(d).alias("in_season"),
         F.date_sub(d, 1).alias("prev_day"),

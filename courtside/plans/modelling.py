@@ -377,19 +377,6 @@ def random_search(spark: SparkSession, root: str, draws: int = 50, folds: int =
     return spark.createDataFrame(rows, "model string, draw int, params string, mean_auc double, is_best boolean")
 
 
-SEARCH_BUDGET = {"draws": 8, "folds": 3}
-
-
-def tree_search_within_budget(spark: SparkSession, root: str) -> DataFrame:
-    """The tree-model search run with a fixed budget of draws and folds.
-
-    A full 50-draw, 5-fold search costs 250 fits per family (boosted fits of
-    up to 300 rounds each); scheduled runs use ``SEARCH_BUDGET`` and the full
-    search stays available through ``random_search``'s parameters.
-    """
-    return random_search(spark, root, draws=SEARCH_BUDGET["draws"], folds=SEARCH_BUDGET["folds"])
-
-
 def default_prediction_date(spark: SparkSession, root: str) -> dt.date:
     """The day before the first scheduled game after the last played game date."""
     logs = read_table(spark, root, "game_logs")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from courtside.session import cut_lineage
 from courtside.sources.schemas import PLAYS
 
 BUCKETS = 64
@@ -57,7 +58,8 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 def upsert_by_key(spark: SparkSession, store: str, rows: DataFrame, key: str | list[str], partition: str,
                   staging: str) -> None:
     """Replace the rows of ``store`` whose ``key`` appears in ``rows`` and add
-    the new ones, rewriting only the partitions ``rows`` touches.
+    the new ones, rewriting only the partitions that hold old or new rows.
+    A key whose partition value changed leaves its old partition.
 
     Plain Parquet has no MERGE: the merged partitions are staged first (Spark
     refuses to overwrite a path it is reading), then swapped in with dynamic
@@ -70,20 +72,21 @@ def upsert_by_key(spark: SparkSession, store: str, rows: DataFrame, key: str | l
             partition
         ).parquet(store)
         return
-    touched = rows.select(partition).distinct()
     keys = [key] if isinstance(key, str) else list(key)
+    rows = cut_lineage(rows)
+    before = existing.select(partition, *[k for k in keys if k != partition]).join(rows.select(*keys).distinct(), keys, "left_semi")
+    touched = cut_lineage(before.select(partition).unionByName(rows.select(partition)).distinct())
     keep = existing.join(touched, partition, "left_semi").join(rows.select(*keys).distinct(), keys, "left_anti")
     merged = keep.unionByName(rows.select(*existing.columns))
     # One task per partition value: a date or bucket holds a bounded slice of
     # keyed rows, and this writes one file per partition instead of one per task.
     merged.repartition(partition).write.mode("overwrite").partitionBy(partition).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(store)
-    )
+    staged = spark.read.schema(existing.schema).parquet(staging)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(store)
+    # Dynamic overwrite leaves a partition alone when no row is written to it: one that lost all its rows gets none.
+    nothing = spark.createDataFrame([], T.StructType([f for f in existing.schema if f.name != partition]))
+    for row in touched.join(staged.select(partition).distinct(), partition, "left_anti").collect():
+        nothing.write.mode("overwrite").parquet(f"{store}/{partition}={row[0]}")
 
 
 class GameResultStream:

@@ -96,6 +96,16 @@ def canonical_rows(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     return sorted(rows)
 
 
+def _close(a: str, b: str) -> bool:
+    """Equal, or numbers that differ by rounding alone."""
+    if a == b:
+        return True
+    try:
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=2e-6)
+    except ValueError:
+        return False
+
+
 def assert_same_as_sql(df, con, sql: str):
     """Spark result and DuckDB result hold the same rows (order-insensitive)."""
     got = df.toPandas()
@@ -104,5 +114,5 @@ def assert_same_as_sql(df, con, sql: str):
     g = canonical_rows(got, list(got.columns))
     w = canonical_rows(want, list(want.columns))
     assert len(g) == len(w), (len(g), len(w))
-    bad = [(a, b) for a, b in zip(g, w) if a != b]
+    bad = [(a, b) for a, b in zip(g, w) if not all(map(_close, a, b))]
     assert not bad, bad[:5]

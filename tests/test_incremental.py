@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from courtside.plans import daily
 from courtside.sources.tables import read_table
+from courtside.streaming.game_stream import upsert_by_key
 from conftest import data_dir
 
 
@@ -87,3 +88,21 @@ def test_stream_restart_equals_batch(spark):
     cols = LABEL_COLS + ["first_landed"]
     assert streamed.count() == streamed.select("game_id").distinct().count()
     assert _rows(streamed, cols) == _rows(batch, cols)
+
+
+def test_a_game_whose_date_changes_moves(spark, tmp_path):
+    store = str(tmp_path / "store")
+    for turn, rows in enumerate([[("g1", "2024-01-01", 1), ("g2", "2024-01-01", 2)], [("g1", "2024-01-03", 3)], [("g2", "2024-01-03", 4)]]):
+        new = spark.createDataFrame(rows, "game_id string, game_date string, v int").withColumn("game_date", F.to_date("game_date"))
+        upsert_by_key(spark, store, new, "game_id", "game_date", str(tmp_path / f"staging-{turn}"))
+    kept = {(r.game_id, str(r.game_date), r.v) for r in spark.read.parquet(store).collect()}
+    assert kept == {("g1", "2024-01-03", 3), ("g2", "2024-01-03", 4)}
+
+
+def test_streams_read_a_folder_of_part_files(spark, tmp_path, monkeypatch):
+    source = data_dir("sf0.001")
+    read_table(spark, source, "plays").repartition(7, "GAME_ID").write.parquet(str(tmp_path / "plays.parquet"))
+    monkeypatch.setattr(daily, "FILES_PER_BATCH", 2)
+    for job in (daily.daily_update_stream, daily.live_lead_tracker):
+        columns = [c for c in job(spark, source).columns if c != "game_volatility_score"]
+        assert _rows(job(spark, str(tmp_path)), columns) == _rows(job(spark, source), columns)

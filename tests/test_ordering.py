@@ -25,14 +25,14 @@ def _frame(n: int = 2000, seed: int = 3) -> pd.DataFrame:
 def test_running_sums_match_pandas(spark):
     pdf = _frame()
     df = spark.createDataFrame(pdf)
-    got = running_sums(df, ["g"], ["k"], ["v"], buckets=7, max_group_rows=0).toPandas().sort_values(["g", "k"])
+    got = running_sums(df, ["g"], ["k"], ["v"], buckets=7).toPandas().sort_values(["g", "k"])
     want = pdf.sort_values(["g", "k"]).assign(v_cum=lambda d: d.groupby("g")["v"].cumsum())
     assert np.allclose(got["v_cum"].to_numpy(), want["v_cum"].to_numpy())
 
 
 def test_global_row_number_is_dense_and_ordered(spark):
     pdf = _frame()
-    got = global_row_number(spark.createDataFrame(pdf), ["k"], buckets=5, max_group_rows=0).toPandas().sort_values("k")
+    got = global_row_number(spark.createDataFrame(pdf), ["k"], buckets=5).toPandas().sort_values("k")
     assert got["row_number"].tolist() == list(range(1, len(pdf) + 1))
 
 
@@ -40,7 +40,7 @@ def test_forward_fill_matches_pandas(spark):
     pdf = _frame()
     pdf.loc[pdf["k"] < 5, "x"] = np.nan  # leading nulls fall back to 0
     df = spark.createDataFrame(pdf.astype({"x": "float64"})).replace(float("nan"), None)
-    got = forward_fill(df, ["k"], ["x"], buckets=6, max_group_rows=0).toPandas().sort_values("k")
+    got = forward_fill(df, ["k"], ["x"], buckets=6).toPandas().sort_values("k")
     want = pdf.sort_values("k")["x"].ffill().fillna(0.0)
     assert np.allclose(got["x"].to_numpy(), want.to_numpy())
 
@@ -83,5 +83,5 @@ def test_plain_and_bucketed_paths_agree(spark):
     pdf = _frame(500)
     df = spark.createDataFrame(pdf)
     a = running_sums(df, ["g"], ["k"], ["v"]).toPandas().sort_values("k")
-    b = running_sums(df, ["g"], ["k"], ["v"], buckets=4, max_group_rows=0).toPandas().sort_values("k")
+    b = running_sums(df, ["g"], ["k"], ["v"], buckets=4).toPandas().sort_values("k")
     assert np.allclose(a["v_cum"].to_numpy(), b["v_cum"].to_numpy())

@@ -11,6 +11,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from courtside.operators.labels import label_histograms
 from courtside.functions import calendar as C
 from courtside.functions.scores import margin_value
 from courtside.operators import evaluation as EV
@@ -230,3 +231,9 @@ def test_form_windows_share_exchanges(spark, root):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     # One exchange by game (dedup and opponent pairing), one by team and season (all windows).
     assert plan.count("Exchange hashpartitioning") <= 2, plan
+
+
+def test_histogram_values_on_an_edge_belong_to_the_upper_bin(spark):
+    rows = spark.createDataFrame([(0.0,), (33.0,), (44.0,)], "x double")
+    held = {r["bin"] for r in label_histograms(rows, 20, ["x"]).where("games > 0").collect()}
+    assert held == {1, 16, 20}

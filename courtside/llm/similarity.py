@@ -19,12 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm import buffers
-from courtside.llm.graph import components
+from courtside.llm.graph import components, few_parts
 from courtside.session import cut_lineage
 
 WORDS = 5
 PERCENT = 80
-FRAGMENTS = 8
+FRAGMENT_BITS = 1
+"""Leading bits of an n-gram's hash that name its fragment."""
 FILTER_BITS = 1 << 24
 """Size of the filter that tells tasks which documents to read again. When it fills up they read more, never fewer."""
 ZONE = 0.3
@@ -123,8 +124,8 @@ def _among(docs: DataFrame, ids: DataFrame, read, width: int, schema: str) -> Da
 def _linked(pairs: DataFrame, ordered: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose n-gram sets are similar enough: partial overlaps summed over fragments."""
     cut = ordered.select("id", "n", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(FRAGMENTS - 1)),
-        lambda f: F.filter("grams", lambda g: F.shiftrightunsigned(g, 61).cast("int") == f))).alias("fragment", "grams"))
+        F.sequence(F.lit(0), F.lit((1 << FRAGMENT_BITS) - 1)),
+        lambda f: F.filter("grams", lambda g: F.shiftrightunsigned(g, 64 - FRAGMENT_BITS).cast("int") == f))).alias("fragment", "grams"))
     left = cut.select(F.col("id").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("grams").alias("grams_a"))
     right = cut.select(F.col("id").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("grams").alias("grams_b"))
     parts = pairs.join(left, "a").join(right, ["b", "fragment"])
@@ -175,9 +176,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
     # Partners must share an n-gram among the first n - least + 1 of both.
     before = F.col("n") - F.size("grams")
-    prefix = cut_lineage(
+    prefix = cut_lineage(few_parts(
         ordered.select("id", "n", before.alias("before"), F.posexplode(F.slice("grams", 1, F.size("grams") - least + 1)).alias("place", "gram"))
-        .select("gram", "id", "n", "before", (F.col("before") + F.col("place") + 1).alias("place")))
+        .select("gram", "id", "n", "before", (F.col("before") + F.col("place") + 1).alias("place"))))
     close = 100 * F.least("n", "n_2") >= percent * F.greatest("n", "n_2")
 
     # One partner for each rare n-gram of a document while they are in different components: first the
@@ -191,13 +192,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             labelled.join(hub.select("gram", *(F.col(f"hub.{c}").alias(f"{c}_2") for c in ("id", "n", "component"))), "gram")
             .where((F.col("component") != F.col("component_2")) & close)
             .select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct())
-        links = cut_lineage(_linked(pairs, ordered, percent))
+        links = cut_lineage(few_parts(_linked(pairs, ordered, percent)))
         if found is not None and links.isEmpty():
             break
         turn += 1
         found = components(links if found is None else links.unionByName(_as_links(found)))
-        labelled = cut_lineage(
-            prefix.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id")))
+        labelled = cut_lineage(few_parts(
+            prefix.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))))
 
     # What is left: pairs from different components, each with one side outside the n-gram's main component.
     main = (

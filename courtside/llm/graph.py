@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from courtside.session import cut_lineage
 
 
-def few_parts(links: DataFrame) -> DataFrame:
-    """Links are far fewer than documents, and an eighth of the partitions keeps their many small shuffles in few files."""
-    return links.coalesce(max(1, int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8))
-
-
 def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """(node, component): the smallest node that each linked node can reach.
 
@@ -22,12 +17,12 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     not appear; links with a null end are ignored.
     """
     ends = links.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
-    both = cut_lineage(few_parts(
+    both = cut_lineage(
         ends.select(F.col(a).alias("node"), F.col(b).alias("other"))
         .unionByName(ends.select(F.col(b).alias("node"), F.col(a).alias("other")))
         .distinct()
-    ))
-    labels = cut_lineage(few_parts(both.groupBy("node").agg(F.least("node", F.min("other")).alias("component"))))
+    )
+    labels = cut_lineage(both.groupBy("node").agg(F.least("node", F.min("other")).alias("component")))
     while True:
         near = (
             both.join(labels.withColumnRenamed("node", "other"), "other")
@@ -36,10 +31,10 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         step = labels.join(near, "node").select("node", F.col("component").alias("old"),
                                                 F.least("component", "near").alias("component"))
         above = labels.select(F.col("node").alias("component"), F.col("component").alias("above"))
-        new = cut_lineage(few_parts(
+        new = cut_lineage(
             step.join(above, "component", "left")
             .select("node", "old", F.least("component", F.coalesce("above", "component")).alias("component"))
-        ))
+        )
         changed = new.where(F.col("component") != F.col("old")).limit(1).count()
         labels = new.select("node", "component")
         if not changed:

@@ -159,8 +159,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     zone = known.mapInArrow(partial(_zone, width=width), "gram long, id long, n int")
     able = (
         zone.groupBy("gram").agg(F.count(F.lit(1)).alias("docs"), F.max("id").alias("id"), F.max("n").alias("n"))
-        .where("docs = 1").groupBy("id").agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 0).alias("alone"))
-        .where((F.col("n") == 0) | (100 * F.col("alone") <= (100 - percent) * F.col("n")))
+        .where("docs = 1 or gram < 0")  # below zero are the rows with a set's size: more than one if rows share an id
+        .groupBy("id").agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 0).alias("alone"), F.max("docs").alias("rows"))
+        .where((F.col("n") == 0) | (F.col("rows") > 1) | (100 * F.col("alone") <= (100 - percent) * F.col("n")))
     )
     members = cut_lineage(_among(known, able, _classes, width, "id long, same binary"))
     classes = members.groupBy("same").agg(F.min("id").alias("first"))

@@ -11,10 +11,10 @@ from courtside.session import cut_lineage
 def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """(node, component): the smallest node that each linked node can reach.
 
-    Every round takes the smallest label among a node's neighbours, then the
-    label of that label, so long chains shrink by halves. Labels are written
-    to the shared checkpoint folder after each round. Nodes without links do
-    not appear; links with a null end are ignored.
+    Every round takes the smallest label among a node's neighbours and the
+    node that its own label names, so long chains shrink by halves. Labels are
+    written to the shared checkpoint folder after each round. Nodes without
+    links do not appear; links with a null end are ignored.
     """
     ends = links.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
     both = cut_lineage(
@@ -24,18 +24,13 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     )
     labels = cut_lineage(both.groupBy("node").agg(F.least("node", F.min("other")).alias("component")))
     while True:
-        near = (
-            both.join(labels.withColumnRenamed("node", "other"), "other")
-            .groupBy("node").agg(F.min("component").alias("near"))
-        )
-        step = labels.join(near, "node").select("node", F.col("component").alias("old"),
-                                                F.least("component", "near").alias("component"))
-        above = labels.select(F.col("node").alias("component"), F.col("component").alias("above"))
+        # A label is never above its node, so the named node's label is never above the present one.
+        named = labels.select("node", F.col("component").alias("other"), F.col("component").alias("old"))
         new = cut_lineage(
-            step.join(above, "component", "left")
-            .select("node", "old", F.least("component", F.coalesce("above", "component")).alias("component"))
+            both.withColumn("old", F.lit(None).cast(labels.schema["component"].dataType)).unionByName(named)
+            .join(labels.withColumnRenamed("node", "other"), "other")
+            .groupBy("node").agg(F.max("old").alias("old"), F.min("component").alias("component"))
         )
-        changed = new.where(F.col("component") != F.col("old")).limit(1).count()
         labels = new.select("node", "component")
-        if not changed:
+        if new.where("component != old").isEmpty():
             return labels

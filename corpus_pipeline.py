@@ -3,7 +3,8 @@
 Quality rules drop poor documents, lines that many documents share are cut,
 one document of each group of near copies stays, documents with benchmark
 passages go, and the rest is encoded. Every stage but the last returns the
-columns of ``documents``.
+columns of ``documents``. Decisions name documents by their id: rows without
+one go, and of rows that share one a single row is left with the near copies.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return _only(docs, similarity.similar_documents(docs).where("component_id = doc_id"))
+    return _only(docs, similarity.similar_documents(docs).where("component_id = doc_id")).dropDuplicates(["doc_id"])
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -28,6 +28,8 @@ FRAGMENT_BITS = 1
 """Leading bits of an n-gram's hash that name its fragment."""
 FILTER_BITS = 1 << 24
 """Size of the filter that tells tasks which documents to read again. When it fills up they read more, never fewer."""
+PARTNERS = 2
+"""Documents that each n-gram offers as partners before the pairs still in different components are compared."""
 ZONE = 0.3
 """Share of the hash range that decides which documents can have no partner; above 1 - PERCENT / 100."""
 
@@ -182,24 +184,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .select("gram", "id", "n", "before", (F.col("before") + F.col("place") + 1).alias("place")))
     close = 100 * F.least("n", "n_2") >= percent * F.greatest("n", "n_2")
 
-    # One partner for each rare n-gram of a document while they are in different components: first the
-    # document with the fewest n-grams of its own, which edited copies are closest to, then any.
-    labelled, found, turn = prefix.withColumn("component", F.col("id")), None, 0
-    while True:
-        luck = F.xxhash64(F.lit(turn), "gram", "id")
-        luck = luck if turn else F.struct(F.col("before") / F.col("n"), F.xxhash64("id"))
-        hub = labelled.groupBy("gram").agg(F.min_by(F.struct("id", "n", "component"), luck).alias("hub"))
-        pairs = (
-            labelled.join(hub.select("gram", *(F.col(f"hub.{c}").alias(f"{c}_2") for c in ("id", "n", "component"))), "gram")
-            .where((F.col("component") != F.col("component_2")) & close)
-            .select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct())
-        links = cut_lineage(_linked(pairs, ordered, percent))
-        if found is not None and links.isEmpty():
-            break
-        turn += 1
-        found = components(links if found is None else links.unionByName(_as_links(found)))
-        labelled = cut_lineage(
-            prefix.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id")))
+    # A few partners for each rare n-gram of a document: the one with the fewest n-grams of its own, which
+    # edited copies are closest to, and some by hash. They join most of a group at a cost linear in its size.
+    lucks = [F.struct(F.col("before") / F.col("n"), F.xxhash64("id"))] + [F.struct(F.xxhash64(F.lit(k), "id")) for k in range(1, PARTNERS)]
+    hubs = prefix.groupBy("gram").agg(F.array_distinct(F.array(*(F.min_by(F.struct("id", "n"), luck) for luck in lucks))).alias("hubs"))
+    pairs = (
+        prefix.join(hubs, "gram").select("id", "n", F.explode("hubs").alias("hub"))
+        .select("id", "n", F.col("hub.id").alias("id_2"), F.col("hub.n").alias("n_2")).where((F.col("id") != F.col("id_2")) & close)
+        .select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct())
+    found = components(_linked(pairs, ordered, percent))
+    labelled = cut_lineage(
+        prefix.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id")))
 
     # What is left: pairs from different components, each with one side outside the n-gram's main component.
     main = (

@@ -4,13 +4,12 @@ Every frame counts rows within (team, season) ordered by (game date, game id)
 and includes the current game. All columns use the same partitioning and
 order, so however many are requested Spark sorts the team-game table once.
 
-A (team, season) group normally fits one task. When the largest group is over
-``max_group_rows`` (one team can hold a large share of all rows), the groups
-are cut into chunks of consecutive games: each chunk also receives the n-1
-games before it as halo rows so bounded frames see their full window, and
-the running frames (season-to-date mean, streak start) take a carry-in from
-earlier chunks (``courtside.operators.ordering``). Both paths give the same
-values.
+A (team, season) group holds one season's games of one team, so it fits one
+task. For lists where it may not, ``chunked_team_form`` cuts groups into
+chunks of consecutive games: each chunk also receives the n-1 games before it
+as halo rows so bounded frames see their full window, and the running frames
+(season-to-date mean, streak start) take a carry-in from earlier chunks
+(``courtside.operators.ordering``). Both give the same values.
 """
 
 from __future__ import annotations
@@ -136,7 +135,7 @@ FORM_COLUMNS = [
 
 def _bounded_columns(n: int, base: Window | None, season_mean: Column | None = None) -> dict[str, Column]:
     cols: dict[str, Column] = {}
-    cols.update(rolling_stat_means(["PTS"], [n], base))
+    cols.update(rolling_stat_means(COUNTING_STATS, [n], base))
     cols.update(rolling_four_factors(n, base))
     cols.update(volatility_form(n, base, season_mean))
     cols.update(rolling_ratings(n, base))

@@ -100,3 +100,28 @@ def forward_fill(
         for v in values
     }
     return out.withColumns(fill).drop("_bucket", *[f"_c_{v}" for v in values])
+
+
+def exact_quantiles(df: DataFrame, values: dict[str, Column], probs: list[float]) -> dict[str, list[float] | None]:
+    """Quantiles of the non-null values, interpolated between neighbours in order; None for a column without any.
+
+    Rows are counted per column and value, and running totals of the counts
+    give every value its ranks, so no task holds a whole column.
+    """
+    if not values:
+        return {}
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("name"), v.cast("double").alias("value")) for c, v in values.items()])))
+    counts = long.where("value is not null").groupBy("name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    ranked = running_sums(counts, ["name"], ["value"], ["rows"])
+    totals = ranked.groupBy("name").agg(F.max("rows_cum").alias("n"))
+    places = [F.lit(p) * (F.col("n") - 1) for p in probs]
+    near = [f(place) for place in places for f in (F.floor, F.ceil)]
+    found = ranked.join(totals, "name").groupBy("name", "n").agg(
+        F.array(*[F.min(F.when(F.col("rows_cum") > k, F.col("value"))) for k in near]).alias("near"))
+    out: dict[str, list[float] | None] = dict.fromkeys(values)
+    for name, n, near_values in found.collect():  # one row per column
+        out[name] = []
+        for p, low, high in zip(probs, near_values[::2], near_values[1::2], strict=True):
+            part = p * (n - 1) % 1
+            out[name].append(low if low == high else (1 - part) * low + part * high)
+    return out

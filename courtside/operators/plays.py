@@ -85,3 +85,31 @@ def rejected_score_rows(events: DataFrame) -> DataFrame:
     return events.where("score_text_bad").select(
         GAME, "event_seq", "SCORE", "VISITORSCORE", "ingested_at"
     )
+
+
+def game_flow(plays: DataFrame, threshold: int = 5) -> DataFrame:
+    """Per game: each side's longest unanswered run, who first led by
+    ``threshold``, and the play by which both sides had.
+
+    A run is the side's points since the other side last scored, read off
+    running totals, so every step shares the plays' one exchange and sort.
+    """
+    cols = [GAME, EVENT, "PERIOD", "PCTIMESTRING", "SCORE", "VISITORSCORE", "ingested_at"]
+    scored = with_scores(dedupe_events(plays.select(*cols), ("SCORE", "VISITORSCORE", "PERIOD", "PCTIMESTRING")))
+    sides = ("home", "away")
+    gains = scored.withColumns({
+        f"{s}_pts": F.greatest(F.col(f"{s}_score") - F.lag(f"{s}_score", 1, 0).over(game_window()), F.lit(0)) for s in sides})
+    totals = gains.withColumns({f"{s}_total": F.sum(f"{s}_pts").over(running()) for s in sides})
+    runs = totals.withColumns({
+        f"{s}_run": F.col(f"{s}_total") - F.coalesce(F.max(F.when(F.col(f"{other}_pts") > 0, F.col(f"{s}_total"))).over(running()), F.lit(0))
+        for s, other in (sides, sides[::-1])})
+    play = F.struct(EVENT, "PERIOD", "PCTIMESTRING")
+    per_game = runs.groupBy(GAME).agg(
+        F.max("home_run").cast("int").alias("home_run"), F.max("away_run").cast("int").alias("away_run"),
+        F.min(F.when(F.col("diff") >= threshold, play)).alias("home"), F.min(F.when(F.col("diff") <= -threshold, play)).alias("away"))
+    home, away = F.col("home"), F.col("away")
+    both = F.when(home.isNotNull() & away.isNotNull(), F.greatest(home, away))
+    first = F.when(home.isNotNull() & (away.isNull() | (home < away)), "home").when(away.isNotNull(), "away")
+    return per_game.withColumn("both", both).select(
+        GAME, "home_run", "away_run", first.alias("first_big_lead"), F.col(f"both.{EVENT}").alias("both_eventnum"),
+        F.col("both.PERIOD").alias("both_period"), F.col("both.PCTIMESTRING").alias("both_clock"))

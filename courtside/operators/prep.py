@@ -18,7 +18,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.operators.ordering import global_row_number
+from courtside.operators.ordering import exact_quantiles, global_row_number
 from courtside.operators.quality import fences, is_missing
 
 
@@ -58,10 +58,10 @@ class ImputeClip(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWr
         cols = self.getInputCols()
         strategy = self.getOrDefault(self.strategy)
         fill: dict[str, float | None] = {}
-        if strategy in ("mean", "median"):
-            agg = F.avg if strategy == "mean" else (lambda c: F.median(c))
-            row = df.agg(*[agg(F.col(c)).alias(c) for c in cols]).first()
-            fill = {c: row[c] for c in cols}
+        if strategy == "mean":
+            fill = df.agg(*[F.avg(c).alias(c) for c in cols]).first().asDict()
+        elif strategy == "median":
+            fill = {c: q and q[0] for c, q in exact_quantiles(df, {c: F.col(c) for c in cols}, [0.5]).items()}
         bounds: dict[str, list[float] | None] = {}
         if self.getOrDefault(self.outliers) == "clip":
             filled = {c: F.coalesce(F.col(c), F.lit(fill.get(c))) for c in cols}

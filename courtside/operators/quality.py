@@ -4,9 +4,8 @@ Every statistic of every column comes out of one wide aggregate (a single
 scan with map-side partial aggregation). Outlier counts need the fences
 first, so they take a second scan with the fences inlined as literals: the
 fences are one row per column, the only thing that reaches the driver.
-Quartiles are exact by default (Spark's ``percentile``, linear interpolation
-between order statistics); ``exact=False`` switches to ``percentile_approx``
-for tables whose distinct values would not fit in memory.
+Quartiles are exact by default (linear interpolation between order
+statistics, from counts per value); ``exact=False`` takes cheaper approximate ones.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtside.operators.ordering import exact_quantiles
+
 
 def numeric_columns(df: DataFrame) -> list[str]:
     """Integer and floating columns (not boolean, not timestamp)."""
@@ -35,19 +36,17 @@ def present(df: DataFrame, name: str) -> Column:
     return F.when(~is_missing(df, name), F.col(name).cast("double"))
 
 
-def _quartiles(x: Column, exact: bool, accuracy: int) -> Column:
-    if exact:
-        return F.percentile(x, F.array(F.lit(0.25), F.lit(0.75)))
-    return F.percentile_approx(x, [0.25, 0.75], accuracy)
-
-
 def fences(df: DataFrame, cols: list[str], exact: bool = True, accuracy: int = 10000,
            values: dict[str, Column] | None = None) -> dict[str, tuple[float, float, float, float] | None]:
     """Per column (q1, q3, lower, upper) over non-missing values; None if empty."""
     values = values or {c: present(df, c) for c in cols}
     if not cols:
         return {}
-    row = df.agg(*[_quartiles(values[c], exact, accuracy).alias(c) for c in cols]).first()
+    quartiles = [0.25, 0.75]
+    if exact:
+        row = exact_quantiles(df, {c: values[c] for c in cols}, quartiles)
+    else:
+        row = df.agg(*[F.percentile_approx(values[c], quartiles, accuracy).alias(c) for c in cols]).first()
     out = {}
     for c in cols:
         q = row[c]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from courtside.functions.calendar import parse_date, season_label
 from courtside.operators import labels as L
 from courtside.operators.games import distinct_games as _distinct_games
+from courtside.operators import plays as plays_ops
 from courtside.operators.plays import ingest_plays, score_diffs
 from courtside.sources.tables import read_table
 
@@ -91,3 +92,8 @@ def labels_with_season(spark: SparkSession, root: str, threshold: int = 5) -> Da
     return game_labels(spark, root, threshold).join(dates, "game_id", "left").withColumn(
         "season", season_label("game_date")
     )
+
+
+def game_flow(spark: SparkSession, root: str, threshold: int = 5) -> DataFrame:
+    """How each game swung: longest unanswered runs, the first big lead, and when both sides had led big."""
+    return plays_ops.game_flow(read_table(spark, root, "plays"), threshold)

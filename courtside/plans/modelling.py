@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 import math
 import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -31,10 +33,12 @@ from courtside.operators.labels import LABEL
 from courtside.operators.prep import stratified_folds
 from courtside.operators.team_games import team_games
 from courtside.plans.daily import run_daily_update
-from courtside.plans.quality import feature_table_profile, split_training_table
+from courtside.plans.quality import feature_table_profile, split_training_table, training_version
 from courtside.session import cut_lineage, scratch_path
 from courtside.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 FEATURES = list(M.MATCHUP_FEATURES)
 METRICS = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 
@@ -141,17 +145,17 @@ def _metrics_rows(scored: DataFrame, by: list[str]) -> list[dict]:
     return [r.asDict() for r in m.join(auc, by).select(*by, *METRICS).collect()]
 
 
+def saved_metrics(metrics: list[dict], model: str) -> dict[str, float | None]:
+    """A model's metrics as ``<split>_<metric>``, as they are saved with it."""
+    return {f"{r['split']}_{m}": r[m] for r in metrics if r["model"] == model for m in METRICS}
+
+
 def run_training(spark: SparkSession, root: str, out_dir: str | None = None, profile: bool = True) -> TrainingRun:
     """Profile, split, clean, train the four models, pick the best by
     validation AUC (earlier model wins ties), score the test split, save the
     best model and write a JSON summary."""
     run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    if profile:
-        # The profile is informative only and never blocks training.
-        try:
-            feature_table_profile(spark, root).collect()
-        except Exception:  # a failed profile must not stop the run
-            pass
+    out_dir = out_dir or scratch_path(spark, "training")
     table = _split(spark, root)
     train = _train(table).cache()
     models = fit_all(train)
@@ -169,28 +173,32 @@ def run_training(spark: SparkSession, root: str, out_dir: str | None = None, pro
     best = max(C.MODELS, key=key)
     test_rows = _metrics_rows(_scored(models[best], table.where(F.col("split") == "test"), best), ["model", "split"])
     metrics = val_rows + test_rows
-    out_dir = out_dir or scratch_path(spark, "training")
-    best_metrics = {f"{r['split']}_{m}": r[m] for r in metrics if r["model"] == best for m in METRICS}
-    C.save(models[best], out_dir, best, FEATURES, best_metrics)
+    C.save(models[best], out_dir, best, FEATURES, saved_metrics(metrics, best))
+    if profile:
+        # The profile informs readers of the model; a failed one is reported and doesn't undo the training.
+        try:
+            feature_table_profile(spark, root).write.mode("overwrite").parquet(f"{out_dir}/profile")
+        except PySparkException:
+            log.exception("the training table's profile was not saved")
     run = TrainingRun(run_time=run_time, best=best, models=models, metrics=metrics, saved_to=out_dir)
     summary_table(spark, run).coalesce(1).write.mode("overwrite").json(f"{out_dir}/summary")
     return run
 
 
-_RUNS: dict[tuple[str, str], TrainingRun] = {}
+_RUNS: dict[tuple[str, str], tuple[int, TrainingRun]] = {}
 
 
 def training_run(spark: SparkSession, root: str) -> TrainingRun:
-    """The training run of ``root`` in this Spark application, trained once.
+    """The latest training run of ``root`` in this Spark application.
 
-    Landed tables are immutable within an application, so the jobs that need
-    the selected model (scoring, summaries, split metrics, predictions) share
-    one run instead of retraining the four models each time.
+    The jobs that need the selected model (scoring, summaries, split metrics,
+    predictions) share it; once a landed file changes, the next job trains anew.
     """
     key = (spark.sparkContext.applicationId, root.rstrip("/"))
-    if key not in _RUNS:
-        _RUNS[key] = run_training(spark, root)
-    return _RUNS[key]
+    version = training_version(spark, root)
+    if key not in _RUNS or _RUNS[key][0] != version:
+        _RUNS[key] = version, run_training(spark, root)
+    return _RUNS[key][1]
 
 
 def summary_table(spark: SparkSession, run: TrainingRun) -> DataFrame:
@@ -241,11 +249,12 @@ def model_save_load(spark: SparkSession, root: str) -> DataFrame:
     test = table.where(F.col("split") == "test")
     out = None
     base = scratch_path(spark, "models")
-    models = training_run(spark, root).models
+    run = training_run(spark, root)
+    models = run.models
     for name in C.MODELS:
         model = models[name]
         before = C.score(model, test, ["game_id"]).withColumnRenamed("probability", "prob_before").drop("prediction")
-        target = C.save(model, f"{base}/{name}", name, FEATURES, {})
+        target = C.save(model, f"{base}/{name}", name, FEATURES, saved_metrics(run.metrics, name))
         loaded, meta = C.load_kind(target)
         after = C.score(loaded, test, ["game_id"]).withColumnRenamed("probability", "prob_after").drop("prediction")
         part = before.join(after, "game_id").select(F.lit(meta["model"]).alias("model"), "game_id", "prob_before", "prob_after")

@@ -16,7 +16,7 @@ from courtside.operators.ordering import forward_fill
 from courtside.operators.team_games import KEY
 from courtside.plans.features import training_table
 from courtside.sources.schemas import GAME_LOGS
-from courtside.sources.tables import read_table
+from courtside.sources.tables import landed_version, read_table
 from courtside.session import cut_lineage
 
 CUTOFF = dt.date(2023, 10, 1)
@@ -103,18 +103,23 @@ def iqr_remove(spark: SparkSession, root: str, cutoff: dt.date = CUTOFF,
     return model.transform(rows).select(*KEY, "PTS", "PLUS_MINUS", "TOV")
 
 
-_SPLITS: dict[tuple[str, str], DataFrame] = {}
+_SPLITS: dict[tuple[str, str], tuple[int, DataFrame]] = {}
+
+
+def training_version(spark: SparkSession, root: str) -> int:
+    """Changes when the tables behind the training table do."""
+    return landed_version(spark, root, ("game_logs", "plays"))
 
 
 def split_training_table(spark: SparkSession, root: str) -> DataFrame:
-    """The training table with its chronological split, materialised once per
-    application and root (landed tables are immutable within an application)
-    and shared by the preparation and model jobs."""
+    """The training table with its chronological split, shared by the preparation
+    and model jobs of an application until a landed file changes."""
     key = (spark.sparkContext.applicationId, root.rstrip("/"))
-    if key not in _SPLITS:
+    version = training_version(spark, root)
+    if key not in _SPLITS or _SPLITS[key][0] != version:
         table = training_table(spark, root)
-        _SPLITS[key] = cut_lineage(PR.chronological_split(table, "game_date", "game_id"))
-    return _SPLITS[key]
+        _SPLITS[key] = version, cut_lineage(PR.chronological_split(table, "game_date", "game_id"))
+    return _SPLITS[key][1]
 
 
 def chronological_split(spark: SparkSession, root: str) -> DataFrame:

@@ -86,6 +86,11 @@ PREDICTION_LOG = _fields(
     "predicted_at TIMESTAMP, y_prob DOUBLE, y_pred INT, threshold DOUBLE"
 )
 
+ODDS = _fields(
+    "quote_id BIGINT, GAME_ID STRING, quoted_at TIMESTAMP, in_play BOOLEAN, "
+    "yes_odds INT, no_odds INT"
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "teams": TEAMS,
     "players": PLAYERS,
@@ -95,4 +100,5 @@ SCHEMAS: dict[str, T.StructType] = {
     "schedule": SCHEDULE,
     "fetch_attempts": FETCH_ATTEMPTS,
     "prediction_log": PREDICTION_LOG,
+    "odds": ODDS,
 }

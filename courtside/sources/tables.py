@@ -8,6 +8,8 @@ checked against the schema instead of being trusted.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def landed_version(spark: SparkSession, root: str, names: tuple[str, ...]) -> int:
+    """A number that changes when a file of these tables is added, removed or rewritten. No data column is read."""
+    of_file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+    files = reduce(DataFrame.unionByName, [read_table(spark, root, n).select(of_file) for n in names])
+    return files.distinct().agg(F.coalesce(F.bit_xor("file"), F.lit(0))).first()[0]
+
+
 def read_csv_landing(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read CSV files of one feed, e.g. per-game play-by-play files.
 

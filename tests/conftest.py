@@ -14,7 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["teams", "players", "game_logs", "plays", "box_players", "schedule", "fetch_attempts", "prediction_log"]
+TABLES = ["teams", "players", "game_logs", "plays", "box_players", "schedule", "fetch_attempts", "prediction_log", "odds"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:

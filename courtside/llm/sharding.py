@@ -1,8 +1,8 @@
 """Documents dealt into shards by balanced label propagation.
 
 Documents that share a link (by default, an equal text) should share a shard.
-Every round moves them towards the shards where most of their neighbours are,
-within the room that each shard has. At the end the shards are made exactly
+Every round moves them to the shards where most of their neighbours are, or to
+others with room when those are full. At the end the shards are made exactly
 even by moving documents without links first.
 """
 
@@ -18,7 +18,9 @@ ROUNDS = 4
 ROW_BYTES = 16
 """What a document takes in a shard besides its text."""
 SPREAD = 1.25
-"""Room that a link's shards have for each of its documents, so that other links' documents fit in too."""
+"""Room that the shards of a link too large for one have for each of its documents, so that other links' documents fit in too."""
+PARTS = 1 << 10
+"""Parts that the links wishing for a shard are placed in; a large link has one nearly to itself."""
 
 
 def text_link(text: Column) -> Column:
@@ -26,27 +28,45 @@ def text_link(text: Column) -> Column:
     return F.when(text.isNotNull(), F.unhex(F.md5(text.cast("binary"))))
 
 
-def _moved(state: DataFrame, turn: int, capacity: int) -> DataFrame:
-    """One round: ``state`` with the shard that each document goes to, and whether it moves."""
-    linked = state.where("link is not null")
-    votes = linked.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
+def _redirected(parts: list[tuple[int, int, int, int]], shards: int, capacity: int) -> list[tuple[int, int, int]]:
+    """(wish, part, other shard) of the parts that don't fit where they wish to be.
+
+    ``parts`` are (wish, part, documents, how many of them are elsewhere).
+    Those at home come first, then the largest. One that fits nowhere whole
+    keeps its wish.
+    """
+    room, away = [capacity] * shards, []
+    for wish, part, n, _ in sorted(parts, key=lambda p: (p[3] > 0, -p[2], p[0], p[1])):
+        shard = wish
+        if room[wish] < n:
+            _, shard = min(((r, s) for s, r in enumerate(room) if r >= n), default=(0, wish))
+        if shard != wish:
+            away.append((wish, part, shard))
+        room[shard] -= n
+    return away
+
+
+def _moved(state: DataFrame, turn: int, shards: int, capacity: int) -> DataFrame | None:
+    """One round: ``state`` with the shard that each document goes to; None when all stay."""
+    votes = state.where("link is not null").groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
     # The shards with most of a link's documents; more than one only where they would fill one.
     ballot = F.reverse(F.array_sort(F.collect_list(F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard"))))
+    many = F.when(F.col("size") <= capacity, 1).otherwise(F.ceil(F.col("size") * SPREAD / capacity)).cast("int")
     wanted = votes.groupBy("link").agg(F.sum("n").alias("size"), ballot.alias("ballot")).where("size > 1").select(
-        "link", F.array_sort(F.transform(F.slice("ballot", 1, F.ceil(F.col("size") * SPREAD / capacity).cast("int")), lambda v: v["shard"])).alias("wanted"))
-    wishes = state.join(wanted, "link", "left").withColumn(
-        "wish", F.coalesce(F.element_at("wanted", (F.pmod(F.xxhash64("id", "size"), F.size("wanted")) + 1).cast("int")), "shard"))
-    # A shard takes the share of the documents moving in that it has room for, whole links at a time
-    # unless a link fills more than one shard.
-    stays = F.col("link").isNotNull() & F.col("wanted").isNotNull() & (F.col("wish") == F.col("shard"))
-    room = wishes.groupBy("wish").agg(
-        F.count_if(stays).alias("staying"), F.count_if(F.col("wish") != F.col("shard")).alias("coming")
-    ).select("wish", ((F.lit(capacity) - F.col("staying")) / F.greatest("coming", F.lit(1))).alias("open"))
-    luck = F.pmod(F.xxhash64(F.lit(turn), "link", F.when(F.size("wanted") > 1, F.col("id"))), F.lit(1 << 20)) / (1 << 20)
-    return wishes.join(F.broadcast(room), "wish").select(
-        *(F.col(c) for c in state.columns if c not in ("shard", "moves")),
-        F.when(luck < F.col("open"), F.col("wish")).otherwise(F.col("shard")).alias("shard"),
-        ((luck < F.col("open")) & (F.col("wish") != F.col("shard"))).alias("moves"))
+        "link", F.array_sort(F.transform(F.slice("ballot", 1, many), lambda v: v["shard"])).alias("wanted"))
+    wishes = state.join(wanted, "link", "left").select(
+        *state.columns,
+        F.when(F.array_contains("wanted", F.col("shard")), F.col("shard")).otherwise(
+            F.element_at("wanted", (F.pmod(F.xxhash64("id", "size"), F.size("wanted")) + 1).cast("int"))).alias("wish"),
+        F.pmod(F.xxhash64(F.lit(turn), "link"), F.lit(PARTS)).cast("int").alias("part"))
+    parts = [tuple(r) for r in wishes.where("wish is not null").groupBy("wish", "part").agg(
+        F.count(F.lit(1)), F.count_if(F.col("wish") != F.col("shard"))).collect()]
+    away = _redirected(parts, shards, capacity)
+    if not away and not any(coming for *_, coming in parts):
+        return None
+    others = state.sparkSession.createDataFrame(away, "wish int, part int, other int")
+    return wishes.join(F.broadcast(others), ["wish", "part"], "left").select(
+        *(F.coalesce("other", "wish", "shard").alias(c) if c == "shard" else F.col(c) for c in state.columns))
 
 
 def _numbered(rows: DataFrame, *order: str) -> DataFrame:
@@ -84,9 +104,10 @@ def balanced_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.pmod(F.xxhash64(F.col(id_col)), F.lit(shards)).cast("int").alias("shard")))
     total = state.count()
     for turn in range(rounds):
-        state = cut_lineage(_moved(state, turn, max(1, total // shards)))
-        if not state.where("moves").limit(1).count():
+        moved = _moved(state, turn, shards, max(1, total // shards))
+        if moved is None:
             break
+        state = cut_lineage(moved)
 
     # Shared links first, so that what doesn't fit are documents that no other needs near it.
     company = state.where("link is not null").groupBy("link").count().where("count > 1").select("link", F.lit(True).alias("shared"))

@@ -26,15 +26,21 @@ def text_lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
+def text_digest(text: Column) -> Column:
+    """Tells texts of rows that share an id apart."""
+    return F.xxhash64(text)
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
-    """(id, gone): for each document that loses lines, a sparse bitmap of the lost ones.
+    """(id, digest, gone): for each text that loses lines, a sparse bitmap of the lost ones.
 
     ``gone`` maps a word number to 64 bits; bit i of word w stands for line
     64 * w + i, and words without a lost line are left out. Keys of at least
     ``min_chars`` code points in at least ``min_docs`` documents stay only in
     the largest id that holds them. Null texts have no such lines, null ids
-    lose none, and rows that share an id count as one document.
+    lose none, and rows that share an id count as one document; ``digest`` names
+    the text among them that the bitmap belongs to, see ``text_digest``.
 
     Line hashes are range-partitioned and sorted by document and position.
     A first pass runs over parts of a key, where a document that follows a
@@ -43,10 +49,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     found = (
         docs.where(F.col(id_col).isNotNull())
-        .select(F.col(id_col).cast("long").alias("id"), F.posexplode(text_lines(F.col(text_col))).alias("line", "text"))
-        .select("id", "line", line_key(F.col("text")).alias("key"))
+        .select(F.col(id_col).cast("long").alias("id"), text_digest(F.col(text_col)).alias("digest"), F.col(text_col).alias("text"))
+        .select("id", "digest", F.posexplode(text_lines(F.col("text"))).alias("line", "text"))
+        .select("id", "digest", "line", line_key(F.col("text")).alias("key"))
         .where(F.char_length("key") >= min_chars)
-        .select("id", "line", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
+        .select("id", "digest", "line", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
         .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)))
     )
     spread = found.repartitionByRange("h1", "part").sortWithinPartitions("h1", "h2", "part", F.desc("id"), "line")
@@ -62,16 +69,16 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     first = pass_over(spread, ["h1", "h2", "part"], F.lit(1)).withColumn(
         "lost", (F.col("docs") >= min_docs) & (F.col("id") < F.col("top")))
     # Settled lines need no company any more: each goes on under its own document.
-    first = first.select("id", "line", "h1", "h2", "lost", F.when(F.col("lost"), F.col("id")).alias("own"),
+    first = first.select("id", "digest", "line", "h1", "h2", "lost", F.when(F.col("lost"), F.col("id")).alias("own"),
                          F.least("docs", F.lit(min_docs)).alias("many"))
     # A part with enough documents has sent on only its largest, which stands for them all.
     whole = F.when(F.col("many") >= min_docs, F.col("many")).otherwise(1)
     second = pass_over(first, ["h1", "h2", "own"], whole)
     lost = second.where(F.col("lost") | ((F.col("docs") >= min_docs) & (F.col("id") < F.col("top"))))
     return (
-        lost.groupBy("id", F.floor(F.col("line") / 64).cast("int").alias("word"))
+        lost.groupBy("id", "digest", F.floor(F.col("line") / 64).cast("int").alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, line % 64)")).alias("bits"))
-        .groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("gone"))
+        .groupBy("id", "digest").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("gone"))
         .withColumnRenamed("id", id_col)
     )
 
@@ -92,8 +99,9 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     kept = F.when(F.col("__gone").isNull(), lines).otherwise(F.filter(lines, stays))
     marked = (
-        docs.join(gone.select(F.col(id_col).alias("__id"), F.col("gone").alias("__gone")),
-                  F.col(id_col).cast("long") == F.col("__id"), "left")
+        docs.withColumn("__text", text_digest(F.col(text_col)))
+        .join(gone.select(F.col(id_col).alias("__id"), F.col("digest").alias("__digest"), F.col("gone").alias("__gone")),
+              (F.col(id_col).cast("long") == F.col("__id")) & (F.col("__text") == F.col("__digest")), "left")
         .withColumn("__kept", kept))
     return marked.select(
         *(F.array_join("__kept", "\n").alias(c) if c == text_col else F.col(c) for c in columns),

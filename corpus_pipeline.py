@@ -3,8 +3,8 @@
 Quality rules drop poor documents, lines that many documents share are cut,
 one document of each group of near copies stays, documents with benchmark
 passages go, and the rest is encoded. Every stage but the last returns the
-columns of ``documents``. Decisions name documents by their id: rows without
-one go, and of rows that share one a single row is left with the near copies.
+columns of ``documents``. Decisions name rows by a digest of their id and text,
+so rows without an id, or with another row's, are judged by their own text.
 """
 
 from __future__ import annotations
@@ -16,8 +16,13 @@ from courtside.llm import bpe, contamination, jobs, lines, quality, similarity
 from courtside.session import scratch_path
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """With ``__row``, which only rows equal in id and text share."""
+    return docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+
+
+def _only(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    return _keyed(docs).join(rows.select("__row"), "__row", "left_semi")
 
 
 def _same_columns(docs: DataFrame, new: DataFrame) -> DataFrame:
@@ -29,20 +34,27 @@ def _same_columns(docs: DataFrame, new: DataFrame) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     model = quality.train_line_model(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return _only(docs, quality.judge_documents(docs, model).where("kept"))
+    return _only(docs, quality.judge_documents(_keyed(docs), model, "__row").where("kept")).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return _same_columns(docs, lines.without_repeated_lines(docs))
+    # Rows without an id get one below all others, since a line stays in the largest.
+    named = _keyed(docs).withColumn("__row", F.coalesce(F.col("doc_id").cast("long"), F.col("__row").bitwiseOR(F.lit(-(1 << 63)))))
+    return _same_columns(docs, lines.without_repeated_lines(named, "__row"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return _only(docs, similarity.similar_documents(docs).where("component_id = doc_id")).dropDuplicates(["doc_id"])
+    """The row with the smallest id of each group stays; one without an id only if no other has one."""
+    keyed = _keyed(docs)
+    groups = similarity.similar_documents(keyed, "__row").select("__row", "component_id")
+    first = F.min_by("__row", F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("__row")
+    stay = keyed.select("__row", "doc_id").join(groups, "__row").groupBy("component_id").agg(first)
+    return _only(docs, stay).dropDuplicates(["__row"]).select(docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    hits = contamination.benchmark_hits(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return _only(docs, hits.where(F.size("hits") == 0))
+    hits = contamination.benchmark_hits(_keyed(docs), spark.read.parquet(f"{root}/benchmark.parquet"), "__row")
+    return _only(docs, hits.where(F.size("hits") == 0)).select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

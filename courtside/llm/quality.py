@@ -24,8 +24,6 @@ REPEAT_PERCENT = 30
 CONTENT_SHARE = 0.5
 TRAIN_DOCS = 2000
 """Labelled documents that the line model is fitted on, those with the smallest hashes of their ids."""
-TRAIN_LINES = 200
-"""Lines of each that fitting reads; scoring reads all lines."""
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _DIGITS = np.isin(np.arange(256), list(b"0123456789"))
@@ -178,25 +176,25 @@ def _line_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for row, end, data, offsets in buffers.pieces(batch.column(1)):
             found = measure(data, offsets)
-            lines = [found.features[a : min(b, a + TRAIN_LINES)].reshape(-1) for a, b in zip(found.cuts[:-1], found.cuts[1:], strict=True)]
+            lines = [found.features[a:b].tobytes() for a, b in zip(found.cuts[:-1], found.cuts[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, end - row), pa.array(lines, pa.list_(pa.float32()))], ["label", "lines"])
+                [batch.column(0).slice(row, end - row), pa.array(lines, pa.binary())], ["label", "lines"])
 
 
 def train_line_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      label_col: str = "quality") -> LineModel | None:
-    """Fit the line model on at most ``TRAIN_DOCS`` labelled documents; None without both labels.
+    """Fit the line model on all lines of at most ``TRAIN_DOCS`` labelled documents; None without both labels.
 
     Only documents are labelled. Lines of good ones count as content. Lines of
     poor ones count as boilerplate unless a first model, fitted on the
     documents' labels alone, finds them closer to those of good documents.
     """
     rows = labelled_texts(docs, labels, label_col, TRAIN_DOCS, id_col, text_col).mapInArrow(
-        _line_features, "label int, lines array<float>").collect()
+        _line_features, "label int, lines binary").collect()
     rows.sort(key=lambda r: (r["label"], r["lines"]))
     if len({r["label"] for r in rows}) < 2:
         return None
-    lines = [np.asarray(r["lines"], np.float32).reshape(-1, FEATURES) for r in rows]
+    lines = [np.frombuffer(r["lines"], np.float32).reshape(-1, FEATURES) for r in rows]
     cuts = np.r_[0, np.cumsum([len(x) for x in lines])]
     features = np.concatenate(lines)
     good = np.repeat([r["label"] for r in rows], np.diff(cuts))

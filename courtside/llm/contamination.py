@@ -75,7 +75,7 @@ def text_spans(text: str, ranges: list[tuple[int, int]]) -> list[tuple[int, int]
     return [(int(starts[found[a][0]]) - 1, int(starts[found[b - 1][1] - 1])) for a, b in ranges]
 
 
-_SCHEMA = ("id long, n_words long, hits array<struct<first: long, last: long>>, "
+_SCHEMA = ("id long, digest long, n_words long, hits array<struct<first: long, last: long>>, "
            "spans array<struct<start: long, stop: long>>, items array<string>")
 
 
@@ -84,7 +84,7 @@ def _scanner(shared):
         kinds = [pa.list_(pa.struct([(a, pa.int64()), (b, pa.int64())])) for a, b in (("first", "last"), ("start", "stop"))]
         for batch in batches:
             counts, hits, spans, items = [], [], [], []
-            for text in batch.column(1):
+            for text in batch.column(2):
                 text = text.as_py()
                 n, ranges, found = scan(text, shared.value)
                 counts.append(n)
@@ -92,8 +92,8 @@ def _scanner(shared):
                 spans.append([{"start": a, "stop": b} for a, b in text_spans(text, ranges)] if ranges else [])
                 items.append(sorted(map(str, found)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(hits, kinds[0]), pa.array(spans, kinds[1]),
-                 pa.array(items, pa.list_(pa.string()))], ["id", "n_words", "hits", "spans", "items"])
+                [batch.column(0), batch.column(1), pa.array(counts, pa.int64()), pa.array(hits, kinds[0]), pa.array(spans, kinds[1]),
+                 pa.array(items, pa.list_(pa.string()))], ["id", "digest", "n_words", "hits", "spans", "items"])
     return scan_batches
 
 
@@ -108,7 +108,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     are reported once. Items are compiled in blocks of at most ``BLOCK_BYTES``,
     so neither the driver nor a task holds a benchmark of unbounded size.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    text = F.col(text_col).cast("string")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("digest"), text.alias("text"))
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text).cast("string").alias("text")).where("item is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
@@ -119,10 +120,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
         hits = texts.mapInArrow(_scanner(shared), _SCHEMA)
         found = hits if found is None else found.unionByName(hits)
     if blocks > 1:
-        found = found.groupBy("id").agg(
+        # Rows equal in id and text have equal hits; each comes once per block and gets a row of its own again.
+        found = found.groupBy("id", "digest").agg(
             F.max("n_words").alias("n_words"),
-            *(F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hits", "spans", "items")))
-    return found.withColumnRenamed("id", id_col)
+            *(F.array_sort(F.array_distinct(F.flatten(F.collect_set(c)))).alias(c) for c in ("hits", "spans", "items")),
+            (F.count(F.lit(1)) / blocks).cast("int").alias("rows"),
+        ).withColumn("rows", F.explode(F.sequence(F.lit(1), "rows"))).drop("rows")
+    return found.drop("digest").withColumnRenamed("id", id_col)
 
 
 def hit_words() -> F.Column:

@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import bpe, chat, contamination, lines, personal, quality, secrets, sharding, similarity, toxicity
+from courtside.llm import (
+    bpe,
+    chat,
+    codes,
+    contamination,
+    lines,
+    personal,
+    quality,
+    secrets,
+    sharding,
+    similarity,
+    toxicity,
+    whitening,
+)
+from courtside.session import cut_lineage
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -97,3 +111,18 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     scorer = toxicity.train_toxicity(docs, _table(spark, root, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, scorer).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the four strongest principal components, in standard deviations."""
+    return whitening.whitened_components(_table(spark, root, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's code of 16 bytes and its error, also summed over the embeddings with its label."""
+    coded, books = codes.vector_codes(_table(spark, root, "embeddings"), keep=("label",))
+    coded = cut_lineage(coded)
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"),
+        "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))

@@ -11,9 +11,10 @@ Home and away sides of a game are paired with one group-by on the game id
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.operators.form import COUNTING_STATS, last_n, rolling_stat_means
 from courtside.operators.labels import LABEL
 from courtside.operators.ordering import forward_fill
 
@@ -161,3 +162,55 @@ def training_rows(matchups: DataFrame, labels: DataFrame) -> DataFrame:
     return matchups.join(labels.where(F.col(LABEL).isNotNull()).select("game_id", LABEL), "game_id").select(
         "game_id", "game_date", LABEL, *MATCHUP_FEATURES
     )
+
+
+def _past_records(team_games: DataFrame, n: int) -> DataFrame:
+    """What is known after each game, under the keys that fixtures look it up by.
+
+    Three kinds of rows, told apart by ``about``: a team's stat means of the season
+    and the date it last played, its win share of the last ``n`` games at home or
+    away, and how its games against one opponent went so far.
+    """
+    away = F.coalesce(F.col("MATCHUP"), F.lit("")).contains("@")
+    won = F.when(F.col("WL") == "W", 1.0).otherwise(0.0)
+    stats = rolling_stat_means(COUNTING_STATS, [n])
+    games = team_games.withColumns({"venue": F.when(away, "away").otherwise("home"), "won": won})
+    form = games.withColumns(stats).select(
+        F.lit("form").alias("about"), "TEAM_ID", "game_date", "GAME_ID", F.col("game_date").alias("played"), *stats)
+    at_venue = last_n(n, Window.partitionBy("TEAM_ID", "venue").orderBy("game_date", "GAME_ID"))
+    venue = games.select(F.col("venue").alias("about"), "TEAM_ID", "game_date", "GAME_ID", F.avg("won").over(at_venue).alias("win_share"))
+    sides = games.select("GAME_ID", F.col("TEAM_ID").alias("against"))
+    so_far = Window.partitionBy("TEAM_ID", "against").orderBy("game_date", "GAME_ID").rowsBetween(Window.unboundedPreceding, 0)
+    meetings = games.join(sides, "GAME_ID").where(F.col("against") != F.col("TEAM_ID")).select(
+        F.concat(F.lit("against "), "against").alias("about"), "TEAM_ID", "game_date", "GAME_ID",
+        F.count("won").over(so_far).alias("games"), F.avg("won").over(so_far).alias("win_share"))
+    return form.unionByName(venue, allowMissingColumns=True).unionByName(meetings, allowMissingColumns=True)
+
+
+def fixture_features(fixtures: DataFrame, team_games: DataFrame, n: int = 10) -> DataFrame:
+    """Each fixture with what was known of its teams before its date.
+
+    Both sides' stat means (``home_`` and ``away_``), the difference of their days
+    since the last game, the home side's win share at home and the visitor's away,
+    and their earlier meetings. All of it is looked up in one as-of pass, keyed by team
+    and by what is asked; games of the fixture's own day or later are never seen.
+    Nulls where a side has no such game; ``h2h_games`` is 0 then.
+    """
+    home, away = F.col("HOME_TEAM_ID"), F.col("VISITOR_TEAM_ID")
+    asked = {
+        "home": (home, F.lit("form")), "away": (away, F.lit("form")), "home_venue": (home, F.lit("home")),
+        "away_venue": (away, F.lit("away")), "meetings": (home, F.concat(F.lit("against "), away)),
+    }
+    key = F.concat_ws(" ", "TEAM_ID", "about")
+    lookups = fixtures.select("GAME_ID", "game_date", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("role"), F.concat_ws(" ", team, about).alias("key")) for name, (team, about) in asked.items()])))
+    known = _past_records(team_games, n).withColumn("key", key)
+    means = [f"{s.lower()}_l{n}" for s in COUNTING_STATS]
+    found = asof_latest_before(lookups, known, "key", "game_date", "game_date", "GAME_ID", ["played", "games", "win_share", *means])
+    rows = found.groupBy("GAME_ID").agg(*[F.first(F.when(F.col("role") == name, F.col("form")), ignorenulls=True).alias(name) for name in asked])
+    return fixtures.join(rows, "GAME_ID").select(
+        "GAME_ID", "game_date", "HOME_TEAM_ID", "VISITOR_TEAM_ID",
+        *[F.col(f"{side}.{m}").alias(f"{side}_{m}") for side in ("home", "away") for m in means],
+        (F.datediff("game_date", "home.played") - F.datediff("game_date", "away.played")).alias("rest_diff"),
+        F.col("home_venue.win_share").alias("home_venue_win_pct"), F.col("away_venue.win_share").alias("away_venue_win_pct"),
+        F.coalesce("meetings.games", F.lit(0)).cast("long").alias("h2h_games"), F.col("meetings.win_share").alias("h2h_home_win_pct"))

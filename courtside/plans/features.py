@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from courtside.operators import form as FM
 from courtside.operators import matchups as M
 from courtside.operators.games import schedule_current
-from courtside.operators.labels import label_listed_games
+from courtside.operators.labels import LABEL, label_listed_games
 from courtside.operators.team_games import KEY, efficiency_columns, latest_team_games, team_games
 from courtside.sources.tables import read_table
 
@@ -122,6 +122,15 @@ def training_table(spark: SparkSession, root: str) -> DataFrame:
     return M.training_rows(_pregame(spark, root), labels)
 
 
+def pregame_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """Pre-game features of every scheduled game: stat means, rest, form at the venue and head to head, with the label."""
+    logs = read_table(spark, root, "game_logs")
+    fixtures = schedule_current(read_table(spark, root, "schedule")).select("GAME_ID", "game_date", "HOME_TEAM_ID", "VISITOR_TEAM_ID")
+    listed = logs.select(F.col("GAME_ID").alias("game_id")).distinct()
+    labels = label_listed_games(listed, read_table(spark, root, "plays")).select(F.col("game_id").alias("GAME_ID"), LABEL)
+    return M.fixture_features(fixtures, _team_games(spark, root)).join(labels, "GAME_ID", "left")
+
+
 def pregame_form_asof(spark: SparkSession, root: str) -> DataFrame:
     """Each scheduled game's two teams with their latest form from before the game date."""
     fixtures = schedule_current(read_table(spark, root, "schedule"))

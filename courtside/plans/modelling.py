@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import PySparkException
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import CrossValidator
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.models import classifiers as C
+from courtside.models import explain as X
 from courtside.operators import evaluation as EV
 from courtside.operators import form as FM
 from courtside.operators import matchups as M
@@ -130,6 +131,13 @@ def fit_all(train: DataFrame, names: list[str] | None = None) -> dict:
         return {name: futures[name].result() for name in names}
 
 
+def explain_boosted(model, rows: DataFrame, keep: list[str], features: list[str] = FEATURES) -> DataFrame:
+    """What each feature contributed to the log-odds that a boosted-trees pipeline gives each row."""
+    leaves = X.boosted_leaves(C.final_stage(model))
+    prepared = PipelineModel(model.stages[:-1]).transform(rows)
+    return X.by_feature(X.contributions(prepared, keep, features, leaves), keep, features, leaves.base)
+
+
 @dataclass
 class TrainingRun:
     run_time: dt.datetime
@@ -242,6 +250,11 @@ def split_evaluation(spark: SparkSession, root: str, split: str = "test") -> Dat
     )
 
 
+def prediction_explanations(spark: SparkSession, root: str) -> DataFrame:
+    """Why the boosted trees score every game as they do: each feature's contribution, ranked."""
+    return explain_boosted(training_run(spark, root).models["boosted_trees"], _split(spark, root), ["game_id"])
+
+
 def model_save_load(spark: SparkSession, root: str) -> DataFrame:
     """Every model of the training run scores the test split the same before
     saving and after loading."""

@@ -32,8 +32,11 @@ FILES_PER_BATCH = 64
 def listed_for_run_dates(game_logs: DataFrame, run_dates: DataFrame, include_today: bool = False) -> DataFrame:
     """Games listed by the daily run of each date in ``run_dates`` (column ``as_of``):
     regular-season games of that date's season dated the day before (and the
-    same day with ``include_today``). One row per (as_of, game)."""
-    games = game_logs.select("GAME_ID", "SEASON_ID", parse_date("GAME_DATE").alias("game_date")).distinct()
+    same day with ``include_today``). One row per (as_of, game).
+
+    A game that was listed under several dates counts under the one fetched last."""
+    listed = F.max(F.struct("fetched_at", parse_date("GAME_DATE").alias("game_date"), "SEASON_ID")).alias("g")
+    games = game_logs.groupBy("GAME_ID").agg(listed).select("GAME_ID", "g.SEASON_ID", "g.game_date")
     offsets = [1, 0] if include_today else [1]
     runs = run_dates.select("as_of", F.explode(F.array(*[F.lit(k) for k in offsets])).alias("_k"))
     runs = runs.withColumn("game_date", F.date_sub("as_of", F.col("_k"))).withColumn(
@@ -53,11 +56,11 @@ def increment(spark: SparkSession, root: str, run_dates: DataFrame, include_toda
     box = read_table(spark, root, "box_players")
     listed = listed_for_run_dates(logs, run_dates, include_today).select("GAME_ID", "game_date").distinct().cache()
     # Only the listed games' plays and box scores go on; Spark broadcasts the list while it is small.
-    plays, box = (t.join(listed.select("GAME_ID"), "GAME_ID", "left_semi") for t in (plays, box))
+    plays, box = (t.join(listed, "GAME_ID", "left_semi") for t in (plays, box))
     # Games with a box score; the inner join with the labels (which exist only
     # for games with plays) completes the "both arrived" check in one plays scan.
     ready = listed.join(box.select("GAME_ID").distinct(), "GAME_ID", "left_semi")
-    labels = labels_from_plays(plays.join(listed.select("GAME_ID"), "GAME_ID", "left_semi"))
+    labels = labels_from_plays(plays)
     return ready.select(F.col("GAME_ID").alias("game_id"), "game_date").join(labels, "game_id").select(
         "game_id", "game_date", *LABEL_COLUMNS, F.lit(5).alias("threshold")
     )

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from courtside.functions.calendar import parse_date, season_label, season_label_of_year
 from courtside.operators import form as FM
@@ -17,12 +16,13 @@ from courtside.operators.games import schedule_current
 from courtside.operators.lookups import clean_box_players
 from courtside.operators.plays import ingest_plays, rejected_score_rows
 from courtside.operators.team_games import KEY, team_games
+from courtside.plans.features import pregame_feature_table, training_table
 from courtside.plans.games import season_summary
 from courtside.plans.labelling import labels_with_season
 from courtside.session import scratch_path
 from courtside.sources.sinks import export_csv, write_partitioned
 from courtside.sources.tables import read_table
-from courtside.streaming.game_stream import upsert_by_key
+from courtside.streaming.game_stream import read_stored, upsert_by_key
 
 
 def _game_seasons(spark: SparkSession, root: str) -> DataFrame:
@@ -74,6 +74,16 @@ def store_form(spark: SparkSession, root: str, out: str, new_game_logs: DataFram
     upsert_by_key(spark, f"{out}/form", recomputed, KEY, "season", scratch_path(spark, "form-staging"))
 
 
+def store_training_table(spark: SparkSession, root: str, out: str) -> None:
+    """Write the training table partitioned by season."""
+    write_partitioned(training_table(spark, root).withColumn("season", season_label("game_date")), f"{out}/training_table", ["season"])
+
+
+def store_pregame_features(spark: SparkSession, root: str, out: str) -> None:
+    """Write the fixtures' pre-game features partitioned by season."""
+    write_partitioned(pregame_feature_table(spark, root).withColumn("season", season_label("game_date")), f"{out}/pregame_features", ["season"])
+
+
 def land_seasons(spark: SparkSession, root: str, out: str, seasons: list[int] | None = None,
                  type_digit: str = "2") -> DataFrame:
     """Land game lists, plays and box scores of the given seasons partitioned by
@@ -103,10 +113,7 @@ def upsert_schedule(spark: SparkSession, feed: DataFrame, store: str) -> None:
     of the feed, in any order, changes nothing.
     """
     rows = feed.dropDuplicates().withColumn("bucket", F.pmod(F.xxhash64("GAME_ID"), F.lit(64)).cast("int"))
-    try:
-        existing = spark.read.parquet(store)
-    except AnalysisException:
-        existing = None
+    existing = read_stored(spark, store)
     merged = rows
     if existing is not None:
         touched = rows.select("bucket").distinct()

@@ -17,7 +17,7 @@ from courtside.operators.team_games import KEY
 from courtside.plans.features import training_table
 from courtside.sources.schemas import GAME_LOGS
 from courtside.sources.tables import landed_version, read_table
-from courtside.session import cut_lineage
+from courtside.session import cut_lineage, scratch_path
 
 CUTOFF = dt.date(2023, 10, 1)
 IMPUTED = ["OREB", "DREB", "TOV", "PF", "PLUS_MINUS", "FG3A", "FG3_PCT"]
@@ -73,9 +73,14 @@ def fit_impute_clip(spark: SparkSession, root: str, cutoff: dt.date = CUTOFF) ->
     return PR.ImputeClip(inputCols=cols, strategy="mean", outliers="clip").fit(_fit_rows(rows, cutoff))
 
 
-def mean_impute_clip(spark: SparkSession, root: str, cutoff: dt.date = CUTOFF) -> DataFrame:
-    """Training-season mean fill and IQR clipping applied to every team-game."""
+def mean_impute_clip(spark: SparkSession, root: str, cutoff: dt.date = CUTOFF, save_to: str | None = None) -> DataFrame:
+    """Training-season mean fill and IQR clipping applied to every team-game.
+
+    The fitted fill values and bounds are saved, to clean later games the same way
+    (``ImputeClipModel.load``).
+    """
     model = fit_impute_clip(spark, root, cutoff)
+    model.write().overwrite().save(save_to or scratch_path(spark, "cleaning"))
     return model.transform(team_game_rows(spark, root)).select(*KEY, "PTS", *IMPUTED)
 
 

@@ -48,11 +48,14 @@ def read_plays_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*
     return reader.parquet(landing_dir)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table, or None while nothing has been written; any other fault is raised, so no store is taken for missing."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as fault:
+        if fault.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def upsert_by_key(spark: SparkSession, store: str, rows: DataFrame, key: str | list[str], partition: str,
@@ -65,7 +68,7 @@ def upsert_by_key(spark: SparkSession, store: str, rows: DataFrame, key: str | l
     refuses to overwrite a path it is reading), then swapped in with dynamic
     partition overwrite. Replaying the same ``rows`` gives the same store.
     """
-    existing = _read_or_none(spark, store)
+    existing = read_stored(spark, store)
     if existing is None:
         # Nothing stored yet, so nothing is read back: write the rows in place.
         rows.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(

@@ -10,11 +10,12 @@ import random
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from courtside.plans import daily
 from courtside.sources.tables import read_table
-from courtside.streaming.game_stream import upsert_by_key
+from courtside.streaming.game_stream import read_stored, upsert_by_key
 from conftest import data_dir
 
 
@@ -106,3 +107,25 @@ def test_streams_read_a_folder_of_part_files(spark, tmp_path, monkeypatch):
     for job in (daily.daily_update_stream, daily.live_lead_tracker):
         columns = [c for c in job(spark, source).columns if c != "game_volatility_score"]
         assert _rows(job(spark, str(tmp_path)), columns) == _rows(job(spark, source), columns)
+
+
+def test_a_game_listed_under_two_dates_is_stored_once(spark, tmp_path):
+    """A made-up correction lists one game a day later."""
+    source = data_dir("sf0.001")
+    for name in ("plays", "box_players"):
+        read_table(spark, source, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    logs = read_table(spark, source, "game_logs")
+    played = daily.incremental_label_store(spark, source).orderBy("game_id").first()
+    moved = logs.where(F.col("GAME_ID") == played.game_id).withColumns({
+        "GAME_DATE": F.date_format(F.date_add("GAME_DATE", 1), "yyyy-MM-dd"), "fetched_at": F.col("fetched_at") + F.expr("interval 9 days")})
+    logs.unionByName(moved).write.parquet(f"{tmp_path}/game_logs.parquet")
+    stored = daily.incremental_label_store(spark, str(tmp_path)).where(F.col("game_id") == played.game_id).collect()
+    assert [r.game_date for r in stored] == [played.game_date + dt.timedelta(days=1)]
+
+
+def test_a_store_that_cannot_be_read_is_not_taken_for_missing(spark, tmp_path):
+    (tmp_path / "store").mkdir()
+    (tmp_path / "store" / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_stored(spark, str(tmp_path / "store"))
+    assert read_stored(spark, str(tmp_path / "none")) is None

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from courtside.operators import form as FM
 from courtside.operators.games import schedule_current
 from courtside.operators.team_games import team_games
-from courtside.plans import landing
+from courtside.operators.prep import ImputeClipModel
+from courtside.plans import landing, quality
+from courtside.plans.features import pregame_feature_table, training_table
 from courtside.sources.tables import read_table
 from conftest import data_dir
 
@@ -72,3 +74,31 @@ def test_schedule_replays_change_nothing(spark):
         landing.upsert_schedule(spark, spark.createDataFrame(chunk, feed.schema), store)
     want = schedule_current(feed).drop("GAME_STATUS_ID")
     assert _sorted(landing.current_schedule(spark, store)) == _sorted(want)
+
+
+def test_feature_tables_are_stored_by_season_and_read_back(spark, tmp_path):
+    root = data_dir("sf0.001")
+    landing.store_training_table(spark, root, str(tmp_path))
+    landing.store_pregame_features(spark, root, str(tmp_path))
+    for name, table in (("training_table", training_table(spark, root)), ("pregame_features", pregame_feature_table(spark, root))):
+        stored = spark.read.parquet(f"{tmp_path}/{name}")
+        assert glob.glob(f"{tmp_path}/{name}/season=*") and sorted(map(str, stored.select(table.columns).collect())) == sorted(map(str, table.collect()))
+
+
+def test_saved_cleaning_cleans_later_games_alike(spark, tmp_path):
+    root = data_dir("sf0.001")
+    cleaned = quality.mean_impute_clip(spark, root, save_to=str(tmp_path / "cleaning"))
+    loaded = ImputeClipModel.load(str(tmp_path / "cleaning"))
+    rows = loaded.transform(quality.team_game_rows(spark, root)).select(cleaned.columns)
+    assert loaded.fill_values["TOV"] > 0 and loaded.bounds["TOV"] and _sorted(rows) == _sorted(cleaned)
+
+
+def test_landing_counts_each_season(spark, tmp_path):
+    root = data_dir("sf0.001")
+    summary = {r["season"]: r for r in landing.land_seasons(spark, root, str(tmp_path)).collect()}
+    games = read_table(spark, root, "game_logs").where("SEASON_ID like '2%'").toPandas()
+    plays = set(read_table(spark, root, "plays").select("GAME_ID").distinct().toPandas()["GAME_ID"])
+    for season, rows in games.groupby(games["SEASON_ID"].str[1:].astype(int)):
+        ids = set(rows["GAME_ID"])
+        got = summary[f"{season}-{(season + 1) % 100:02d}"]
+        assert (got["total_games"], got["successful_pbp"]) == (len(ids), len(ids & plays))

@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 1 << 21
-"""Documents are worked on in runs of about this many bytes; a longer text is a run of its own."""
+PIECE_BYTES = 1 << 18
+"""Documents are worked on in runs of about this many bytes; a longer text is a run of its own. A worker takes some 60 times as much memory."""
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)

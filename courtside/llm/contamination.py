@@ -97,6 +97,19 @@ def _scanner(shared):
     return scan_batches
 
 
+def _merged(parts: F.Column) -> F.Column:
+    """Ranges of words with their spans, those that touch or overlap joined into one."""
+    def add(done: F.Column, part: F.Column) -> F.Column:
+        last = F.try_element_at(done, F.lit(-1))
+        joined = F.struct(
+            F.struct(last["hits"]["first"].alias("first"), F.greatest(last["hits"]["last"], part["hits"]["last"]).alias("last")).alias("hits"),
+            F.struct(last["spans"]["start"].alias("start"), F.greatest(last["spans"]["stop"], part["spans"]["stop"]).alias("stop")).alias("spans"))
+        apart = last.isNull() | (part["hits"]["first"] > last["hits"]["last"])
+        return F.when(apart, F.array_append(done, part)).otherwise(F.array_append(F.slice(done, 1, F.size(done) - 1), joined))
+
+    return F.aggregate(F.array_sort(parts), F.slice(parts, 1, 0), add)
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    item_col: str = "item_id", item_text: str = "text", window: int = WINDOW) -> DataFrame:
     """Per document: n_words, ranges of hit words, their spans in the original text, and the items hit.
@@ -123,14 +136,15 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
         # Rows equal in id and text have equal hits; each comes once per block and gets a row of its own again.
         found = found.groupBy("id", "digest").agg(
             F.max("n_words").alias("n_words"),
-            *(F.array_sort(F.array_distinct(F.flatten(F.collect_set(c)))).alias(c) for c in ("hits", "spans", "items")),
+            _merged(F.flatten(F.collect_set(F.arrays_zip("hits", "spans")))).alias("merged"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
             (F.count(F.lit(1)) / blocks).cast("int").alias("rows"),
-        ).withColumn("rows", F.explode(F.sequence(F.lit(1), "rows"))).drop("rows")
+        ).select("id", "digest", "n_words", "merged.hits", "merged.spans", "items", F.explode(F.sequence(F.lit(1), "rows"))).drop("col")
     return found.drop("digest").withColumnRenamed("id", id_col)
 
 
 def hit_words() -> F.Column:
-    """How many words the ranges in ``hits`` cover; ranges from several blocks may overlap."""
+    """How many words the ranges in ``hits`` cover."""
     start = F.struct(F.lit(0).cast("long").alias("words"), F.lit(0).cast("long").alias("end"))
     return F.aggregate("hits", start, lambda s, h: F.struct(
         (s["words"] + F.greatest(F.lit(0).cast("long"), h["last"] - F.greatest(h["first"], s["end"]))).alias("words"),

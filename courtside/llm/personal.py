@@ -25,7 +25,7 @@ SURE = 4
 
 _HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -35,8 +35,8 @@ _LOOSE = (
     ("iban", re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b")),
     ("national_id", re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")),
     ("person", re.compile(rf"\b(?:{'|'.join(_TITLES)})\b\.?\x20[^\W\d_][\w'-]+(?:\x20[^\W\d_][\w'-]+)?")),
-    ("hidden_email", re.compile(r"\b[\w.+-]+\x20?[\[(]\x20?at\x20?[\])]\x20?[\w-]+(?:\x20?[\[(.]\x20?(?:dot\x20?[\])]\x20?)?[\w-]+)+")),
 )
+_SPELLED_AT = re.compile(r"[\[(]\x20?at\x20?[\])]\x20?[\w-]+(?:\x20?[\[(.]\x20?(?:dot\x20?[\])]\x20?)?[\w-]+)+")
 # Common given names in the corpus languages, two-letter codes of countries that issue IBANs, and frequent top-level domains.
 _NAMES = frozenset("James John Mary Anna Maria Peter Paul Thomas Michael Sarah Laura Julia Hans Klaus Pierre Marie Jean Claire José Juan Carmen Luis".split())
 _COUNTRIES = frozenset("AT BE CH CZ DE DK ES FI FR GB GR HU IE IT LU NL NO PL PT SE".split())
@@ -75,6 +75,21 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def hidden_addresses(text: str) -> list[tuple[int, int, int]]:
+    """(kind, start, end) of addresses with a spelt-out at sign. The name is read backwards from it, so long dotted texts take one pass."""
+    found, done = [], 0
+    for m in _SPELLED_AT.finditer(text):
+        end = m.start() - text.startswith(" ", max(done, m.start() - 1), m.start())
+        start = end
+        while start > done and (text[start - 1].isalnum() or text[start - 1] in "_.+-"):
+            start -= 1
+        start += len(text[start:end]) - len(text[start:end].lstrip(".+-"))
+        if start < end:
+            found.append((KINDS.index("hidden_email"), start, m.end()))
+            done = m.end()
+    return found
+
+
 def _format(kind: str, text: str) -> int:
     """1 for, 0 against, 2 abstains."""
     if kind == "iban":
@@ -99,7 +114,7 @@ def _gazetteer(kind: str, text: str) -> int:
 
 def candidates(text: str) -> list[dict]:
     """All candidate spans with their votes (base 3, a digit per labeler) and feature cell."""
-    spans = fixed_spans(text)
+    spans = fixed_spans(text) + hidden_addresses(text)
     for kind, pattern in _LOOSE:
         spans += [(KINDS.index(kind), *m.span()) for m in pattern.finditer(text)]
     found = []

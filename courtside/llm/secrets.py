@@ -50,17 +50,15 @@ def find_spans(data: np.ndarray, offsets: np.ndarray, automaton: Automaton, rule
         return found
     resets = np.flatnonzero(automaton.resets[joined])
     run = np.searchsorted(resets, ends)  # runs between reset bytes; none follows the last line feed
-    for k in np.unique(run).tolist():
+    points = np.r_[0, np.cumsum((joined & 0xC0) != 0x80)]  # code points before each byte
+    runs, first = np.unique(run, return_index=True)
+    for k, which in zip(runs.tolist(), np.bitwise_or.reduceat(bits, first).tolist(), strict=True):
         begin, end = int(resets[k - 1]) + 1 if k else 0, int(resets[k])
         doc = int(np.searchsorted(offsets, begin, side="right")) - 1
-        which = int(np.bitwise_or.reduce(bits[run == k]))
-        text = joined[begin:end].tobytes()
-        before = int(np.count_nonzero((joined[offsets[doc] : begin] & 0xC0) != 0x80))
+        text, before = joined[begin:end].tobytes(), int(points[offsets[doc]])
         for r, rule in enumerate(rules):
             if which >> r & 1:
-                # Every byte of a match is ASCII; those before it may not be.
-                found[doc] += [(before + len(text[: m.start()].decode("utf-8", "replace")), r,
-                                before + len(text[: m.end()].decode("utf-8", "replace")))
+                found[doc] += [(int(points[begin + m.start()]) - before, r, int(points[begin + m.end()]) - before)
                                for m in rule.exact.finditer(text) if rule.holds(m)]
     return [sorted(spans) for spans in found]
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.llm import buffers
@@ -20,8 +20,8 @@ from courtside.llm.samples import labelled_texts
 
 TRAIN_DOCS = 4000
 """Labelled documents that the network is fitted on, those with the smallest hashes of their ids."""
-TRAIN_BYTES = 20_000
-"""Bytes of each that fitting reads; scoring reads whole texts."""
+TRAIN_BYTES = 1 << 24
+"""Bytes of all these documents together. Their texts are read whole; where they are long, fewer documents are taken."""
 WINDOW = 32
 STRIDE = 24
 HIDDEN = 8
@@ -227,7 +227,7 @@ def fit_scorer(texts: list[str | None], labels: np.ndarray, rounds: int = 4, bat
     """Evidence and network from labelled texts. Only whole texts are labelled, so a
     round trains on the window of each that scores highest by then. Evidence comes
     from the other half of the texts, since a text's own words would give it away."""
-    data, offsets = buffers.text_arrays(pa.array([(t or "").encode()[:TRAIN_BYTES].decode("utf-8", "ignore") for t in texts], pa.string()))
+    data, offsets = buffers.text_arrays(pa.array(texts, pa.string()))
     words = read_words(data, offsets)
     start, size, doc = window_starts(words.owner, len(texts))
     half = np.arange(len(texts)) % 2 == 0
@@ -249,9 +249,12 @@ def fit_scorer(texts: list[str | None], labels: np.ndarray, rounds: int = 4, bat
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Scorer | None:
-    """Fit on at most ``TRAIN_DOCS`` rows of ``labels``; None without any."""
-    rows = labelled_texts(docs, labels, label_col, TRAIN_DOCS, id_col, text_col).select(
-        "label", F.expr(f"left(text, {TRAIN_BYTES})").alias("text")).collect()
+    """Fit on the whole texts of at most ``TRAIN_DOCS`` rows of ``labels`` and ``TRAIN_BYTES`` bytes; None without any."""
+    rows = labelled_texts(docs, labels, label_col, TRAIN_DOCS, id_col, text_col)
+    # One task orders the few chosen rows.
+    so_far = Window.partitionBy(F.lit(0)).orderBy(F.xxhash64("text"), "label").rowsBetween(Window.unboundedPreceding, 0)
+    taken = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(so_far)
+    rows = rows.withColumn("taken", taken).where(F.col("taken") <= TRAIN_BYTES).select("label", "text").collect()
     if not rows:
         return None
     rows.sort(key=lambda r: (r["text"] or "", r["label"]))

@@ -7,7 +7,7 @@ broadcast to the fact-side scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -40,6 +40,37 @@ def player_lookup(names: DataFrame, players: DataFrame, name_col: str = "PLAYER1
     )
 
 
+def name_candidates(names: DataFrame, players: DataFrame, most: int = 2) -> DataFrame:
+    """Players whose names are at most ``most`` edits from each of ``names`` (column ``name``) that no player has exactly.
+
+    Compared trimmed, with single spaces and in lower case. Of a player's name cut
+    into ``most + 1`` pieces, that many edits leave one piece whole and move it by at
+    most as many places. Only names that share such a piece are compared in full, so
+    no pairs of all names are built. A name without candidates has one row of nulls.
+    """
+    known = players.select(F.col("id").alias("player_id"), "full_name", normalized_name("full_name").alias("key"))
+    unknown = names.where("name is not null").select(normalized_name("name").alias("name")).distinct().join(
+        known.select(F.col("key").alias("name")), "name", "left_anti")
+
+    def cut(length: Column, piece: int) -> Column:
+        return F.floor(length * piece / (most + 1)).cast("int")
+
+    def pieces(text: str, length: Column, moves: range) -> Column:
+        found = [(k, cut(length, k) + move, cut(length, k + 1) - cut(length, k)) for k in range(most + 1) for move in moves]
+        return F.filter(
+            F.array(*[F.struct(F.lit(k).alias("piece"), F.when(start >= 0, F.substr(F.col(text), start + 1, width)).alias("text")) for k, start, width in found]),
+            lambda p: p["text"].isNotNull())
+
+    blocks = known.withColumn("length", F.char_length("key")).select("*", F.inline(pieces("key", F.col("length"), range(1))))
+    asked = unknown.select("name", F.explode(F.sequence(F.char_length("name") - most, F.char_length("name") + most)).alias("length")).where("length >= 0")
+    asked = asked.select("name", "length", F.inline(pieces("name", F.col("length"), range(-most, most + 1)))).distinct()
+    near = asked.join(blocks, ["length", "piece", "text"]).select("name", "player_id", "full_name", "key").distinct().withColumn(
+        "distance", F.levenshtein("name", "key", most)).where("distance >= 0")
+    # A name has few candidates.
+    rank = F.row_number().over(Window.partitionBy("name").orderBy("distance", "player_id", "full_name"))
+    return unknown.join(near.withColumn("candidate_rank", rank).drop("key"), "name", "left")
+
+
 def minutes_played(c: str | Column) -> Column:
     """'m:ss' text to minutes as a double; null stays null."""
     c = F.col(c) if isinstance(c, str) else c

@@ -136,6 +136,32 @@ def _linked(pairs: DataFrame, ordered: DataFrame, percent: int) -> DataFrame:
     return shared.where(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
 
 
+def _band(size: str) -> Column:
+    return F.floor(F.log(size) / F.log(F.lit(1.25)))
+
+
+def _with_reach(placed: DataFrame, percent: int) -> DataFrame:
+    """Adds ``reach``, the size of the largest set that can still link by an n-gram at this place.
+
+    From an n-gram at ``place`` on, sets of n and m can share n - place + 1 at most, and need percent / (100 + percent) of n + m.
+    """
+    reach = F.floor((F.col("n") - F.col("place") + 1) * (100 + percent) / percent + 1e-9) - F.col("n")
+    return placed.withColumn("reach", reach)
+
+
+def _reachable(small: DataFrame, large: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that share an n-gram, are near enough in size and within each other's reach.
+
+    The smaller set must reach its own size at least. Pages with one template and too much text of their own
+    don't, so they are dropped before the join, and are never paired with each other.
+    """
+    near = small.where("reach >= n").withColumn("band", F.explode(F.sequence(_band("n"), _band("reach"))))
+    other = large.select("gram", _band("n").alias("band"), *(F.col(c).alias(f"{c}_2") for c in ("id", "n", "reach", "component")))
+    return near.join(other, ["gram", "band"]).where(
+        (F.col("component") != F.col("component_2")) & F.col("n_2").between(F.col("n"), F.col("reach")) & (F.col("n") <= F.col("reach_2"))
+    ).select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b"))
+
+
 def _as_links(components_: DataFrame) -> DataFrame:
     return components_.select(F.col("node").alias("a"), F.col("component").alias("b"))
 
@@ -199,16 +225,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # What is left: pairs from different components, each with one side outside the n-gram's main component.
     main = (
         labelled.groupBy("gram", "component").count().groupBy("gram")
-        .agg(F.max_by("component", "count").alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    )
-    outside = labelled.join(main, "gram").where("component != main").drop("main", "parts")
-    other = labelled.select("gram", *(F.col(c).alias(f"{c}_2") for c in ("id", "n", "place", "component")))
-    left = F.least(F.col("n") - F.col("place"), F.col("n_2") - F.col("place_2")) + 1
-    possible = left * (100 + percent) >= percent * (F.col("n") + F.col("n_2"))
-    rest = (
-        outside.join(other, "gram").where((F.col("component") != F.col("component_2")) & close & possible)
-        .select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct()
+        .agg(F.max_by("component", "count").alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1").drop("parts")
     )
+    split = cut_lineage(_with_reach(labelled.join(main, "gram"), percent))
+    outside = F.col("component") != F.col("main")
+    rest = _reachable(split.where(outside), split).unionByName(_reachable(split, split.where(outside))).distinct()
     more = _linked(rest, ordered, percent)
     final = components(_as_links(found).unionByName(more))
 

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
@@ -80,23 +80,29 @@ def classifier(name: str, n_weighted: float, params: dict | None = None):
     raise ValueError(f"unknown model {name!r}")
 
 
+def _bound(estimator: Estimator) -> Estimator:
+    return estimator.copy({estimator.featuresCol: "features", estimator.labelCol: "label"})
+
+
 def cleaning(features: list[str]) -> ImputeClip:
     return ImputeClip(inputCols=features, strategy="mean", outliers="clip")
 
 
 def fit_model(name: str, train: DataFrame, features: list[str], label: str, params: dict | None = None,
-              cleaned: bool = False) -> PipelineModel:
+              cleaned: bool = False, estimator: Estimator | None = None) -> PipelineModel:
     """Fit the full pipeline of model ``name`` on ``train``.
 
     With ``cleaned`` the rows are already filled and clipped, so the pipeline
-    leaves cleaning out (as cross-validation folds do).
+    leaves cleaning out (as cross-validation folds do). ``estimator`` is a
+    classifier of the caller's own, of any kind that gives probabilities; it
+    gets the cleaned features, and may use the column ``weight``.
     """
     data, n = with_weights(train.withColumn("label", label_double(label)), label)
     stages = [] if cleaned else [cleaning(features)]
     if name in ("logistic_regression", "naive_bayes"):
         stages.append(Standardize(inputCols=features))
     stages += [VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"),
-               classifier(name, n, params)]
+               classifier(name, n, params) if estimator is None else _bound(estimator)]
     return Pipeline(stages=stages).fit(data)
 
 

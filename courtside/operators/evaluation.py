@@ -67,32 +67,28 @@ def roc_auc(scored: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def approx_roc_auc(scored: DataFrame, by: list[str], quantiles: int = 1000, accuracy: int = 20000) -> DataFrame:
-    """ROC AUC from a quantile sketch of each group's negative scores.
-
-    Each positive's share of lower-scored negatives is read off ``quantiles``
-    approximate quantiles, so the error is at most 1/quantiles plus the
-    sketch's rank error (1/accuracy): about 0.001 with the defaults. One pass
-    builds the sketches, one pass scores the positives; the sketch table has
-    ``quantiles`` values per group.
+def approx_roc_auc(scored: DataFrame, by: list[str], quantiles: int = 500, k: int = 8192) -> DataFrame:
+    """ROC AUC from rank sketches of each group's positive and negative scores.
+
+    One aggregate reads the rows once and merges the sketches across tasks, at
+    about 200 kB each. The share of correctly ranked pairs is then taken over
+    ``quantiles`` evenly spaced scores of either class, ties counting half.
+    The error stays below 1 / quantiles plus both sketches' rank errors: 0.004
+    with the defaults.
     """
-    probs = [(i + 1) / quantiles for i in range(quantiles)]
-    sketch = scored.where(F.col("y_true") == 0).groupBy(*by).agg(
-        F.percentile_approx("y_prob", probs, accuracy).alias("_q"), F.count(F.lit(1)).alias("negatives")
-    )
-    positives = scored.where(F.col("y_true") == 1).groupBy(*by).agg(F.count(F.lit(1)).alias("positives"))
-    s = F.col("y_prob")
-    below = F.size(F.filter("_q", lambda q: q < s))
-    upto = F.size(F.filter("_q", lambda q: q <= s))
-    est = scored.where(F.col("y_true") == 1).join(sketch, by).select(
-        *by, ((below + upto) / (2.0 * quantiles)).alias("_share")
-    )
-    auc = est.groupBy(*by).agg(F.avg("_share").alias("_auc"))
-    counts = scored.select(*by).distinct().join(positives, by, "left").join(sketch.drop("_q"), by, "left")
-    out = counts.join(auc, by, "left")
-    p = F.coalesce(F.col("positives"), F.lit(0)).cast("long")
-    n = F.coalesce(F.col("negatives"), F.lit(0)).cast("long")
-    return out.select(*by, F.when((p > 0) & (n > 0), F.col("_auc")).alias("roc_auc"), p.alias("positives"), n.alias("negatives"))
+    label, ranks = F.col("y_true"), F.array(*(F.lit((i + 0.5) / quantiles) for i in range(quantiles)))
+    sketched = scored.groupBy(*by).agg(
+        *(F.kll_sketch_agg_double(F.when(label == y, F.col("y_prob")), F.lit(k)).alias(f"_{y}") for y in (0, 1)),
+        F.count_if(label == 1).alias("positives"), F.count_if(label == 0).alias("negatives"))
+    both = (F.col("positives") > 0) & (F.col("negatives") > 0)
+    spread = sketched.select(*by, "positives", "negatives", *(
+        F.when(both, F.kll_sketch_get_quantile_double(f"_{y}", ranks)).alias(f"_{y}") for y in (0, 1)))
+
+    def below(score: Column) -> Column:
+        return F.size(F.filter("_0", lambda q: q < score)) + F.size(F.filter("_0", lambda q: q <= score))
+
+    wins = F.aggregate("_1", F.lit(0).cast("long"), lambda total, score: total + below(score))
+    return spread.select(*by, F.when(both, wins / (2.0 * quantiles * quantiles)).alias("roc_auc"), "positives", "negatives")
 
 
 def log_loss(scored: DataFrame, by: list[str]) -> DataFrame:

@@ -4,12 +4,7 @@ Every frame counts rows within (team, season) ordered by (game date, game id)
 and includes the current game. All columns use the same partitioning and
 order, so however many are requested Spark sorts the team-game table once.
 
-A (team, season) group holds one season's games of one team, so it fits one
-task. For lists where it may not, ``chunked_team_form`` cuts groups into
-chunks of consecutive games: each chunk also receives the n-1 games before it
-as halo rows so bounded frames see their full window, and the running frames
-(season-to-date mean, streak start) take a carry-in from earlier chunks
-(``courtside.operators.ordering``). Both give the same values.
+A (team, season) group holds one season's games of one team, so it fits one task.
 """
 
 from __future__ import annotations
@@ -18,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions import efficiency as E
-from courtside.operators.ordering import forward_fill, running_sums
 from courtside.operators.team_games import efficiency_columns
 
 COUNTING_STATS = "PTS FGA FGM FG3M FTA FTM OREB DREB AST TOV STL BLK PF".split()
@@ -28,19 +22,19 @@ def team_season(team: str = "TEAM_ID", season: str = "season") -> Window:
     return Window.partitionBy(team, season).orderBy("game_date", "GAME_ID")
 
 
-def last_n(n: int, base: Window | None = None) -> Window:
+def last_n(n: int) -> Window:
     if not isinstance(n, int) or n < 1:
         raise ValueError(f"window must be a positive integer, got {n!r}")
-    return (base or team_season()).rowsBetween(-(n - 1), Window.currentRow)
+    return team_season().rowsBetween(-(n - 1), Window.currentRow)
 
 
 def season_to_date() -> Window:
     return team_season().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def rolling_stat_means(stats: list[str], windows: list[int], base: Window | None = None) -> dict[str, Column]:
+def rolling_stat_means(stats: list[str], windows: list[int]) -> dict[str, Column]:
     """``<stat>_l<n>``: mean of the non-null values over the last n games."""
-    return {f"{s.lower()}_l{n}": F.avg(F.col(s)).over(last_n(n, base)) for n in windows for s in stats}
+    return {f"{s.lower()}_l{n}": F.avg(F.col(s)).over(last_n(n)) for n in windows for s in stats}
 
 
 def game_factor_ratios() -> dict[str, Column]:
@@ -56,14 +50,14 @@ def game_factor_ratios() -> dict[str, Column]:
     }
 
 
-def rolling_four_factors(n: int = 10, base: Window | None = None) -> dict[str, Column]:
-    w = last_n(n, base)
+def rolling_four_factors(n: int = 10) -> dict[str, Column]:
+    w = last_n(n)
     return {f"{k}_l{n}": F.avg(v).over(w) for k, v in game_factor_ratios().items()}
 
 
-def rolling_ratings(n: int = 10, base: Window | None = None) -> dict[str, Column]:
+def rolling_ratings(n: int = 10) -> dict[str, Column]:
     eff = efficiency_columns()
-    w = last_n(n, base)
+    w = last_n(n)
     return {f"{k}_l{n}": F.avg(eff[k]).over(w) for k in ("pace", "offensive_rating", "defensive_rating")}
 
 
@@ -72,12 +66,9 @@ def _share(cond: Column, w: Window) -> Column:
     return F.avg(F.when(cond, F.lit(1.0)).otherwise(F.lit(0.0))).over(w)
 
 
-def volatility_form(n: int = 10, base: Window | None = None, season_mean: Column | None = None) -> dict[str, Column]:
-    """Spread, shares and trend; ``season_mean`` replaces the season-to-date
-    mean of PTS when it comes from a carried running sum."""
-    w = last_n(n, base)
-    if season_mean is None:
-        season_mean = F.avg("PTS").over(season_to_date())
+def volatility_form(n: int = 10) -> dict[str, Column]:
+    """Spread and shares over the last n games, and the trend of points against the season to date."""
+    w = last_n(n)
     pm = F.col("PLUS_MINUS")
     std = F.stddev_samp(pm).over(w)
     return {
@@ -87,7 +78,7 @@ def volatility_form(n: int = 10, base: Window | None = None, season_mean: Column
         "blowout_pct": _share(F.abs(pm) >= 15, w),
         "win_pct": _share(F.col("WL") == "W", w),
         "std_pts_scored": F.stddev_samp("PTS").over(w),
-        "pts_trend": F.avg("PTS").over(w) - season_mean,
+        "pts_trend": F.avg("PTS").over(w) - F.avg("PTS").over(season_to_date()),
     }
 
 
@@ -111,9 +102,9 @@ def with_streak(df: DataFrame) -> DataFrame:
     )
 
 
-def contextual(base: Window | None = None) -> dict[str, Column]:
+def contextual() -> dict[str, Column]:
     """Home flag, rest days since the previous game of the season, back-to-back."""
-    rest = (F.datediff("game_date", F.lag("game_date").over(base or team_season())) - 1).cast("int")
+    rest = (F.datediff("game_date", F.lag("game_date").over(team_season())) - 1).cast("int")
     return {
         "is_home": F.when(F.coalesce(F.col("MATCHUP"), F.lit("")).contains("@"), 0).otherwise(1),
         "rest_days": rest,
@@ -133,49 +124,7 @@ FORM_COLUMNS = [
 ]
 
 
-def _bounded_columns(n: int, base: Window | None, season_mean: Column | None = None) -> dict[str, Column]:
-    cols: dict[str, Column] = {}
-    cols.update(rolling_stat_means(COUNTING_STATS, [n], base))
-    cols.update(rolling_four_factors(n, base))
-    cols.update(volatility_form(n, base, season_mean))
-    cols.update(rolling_ratings(n, base))
-    cols.update(contextual(base))
-    return cols
-
-
 def team_form(team_games: DataFrame, n: int = 10) -> DataFrame:
     """All form columns at window ``n``, one window per team and season."""
-    return with_streak(team_games.withColumns(_bounded_columns(n, None)))
-
-
-def chunked_team_form(team_games: DataFrame, n: int = 10, chunk_rows: int = 1_000_000) -> DataFrame:
-    """The same columns as ``team_form``, computed over chunks of consecutive
-    games so that no (team, season) group has to fit one task."""
-    part, order = ["TEAM_ID", "season"], ["game_date", "GAME_ID"]
-    pts = F.col("PTS")
-    counted = running_sums(
-        team_games.withColumns({
-            "_one": F.lit(1).cast("long"),
-            "_pts": F.coalesce(pts, F.lit(0.0)),
-            "_pts_n": pts.isNotNull().cast("long"),
-        }),
-        part, order, ["_one", "_pts", "_pts_n"],
-    )
-    pos = F.col("_one_cum")
-    halo = max(n - 1, 1)
-    home_chunk = F.floor((pos - 1) / chunk_rows).cast("long")
-    copies = F.when(((pos - 1) % chunk_rows) >= chunk_rows - halo, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    rows = counted.withColumn("_shift", F.explode(copies)).withColumn("_chunk", home_chunk + F.col("_shift"))
-    base = Window.partitionBy("TEAM_ID", "season", "_chunk").orderBy("_one_cum")
-    season_mean = F.try_divide(F.col("_pts_cum"), F.col("_pts_n_cum"))
-    sign = F.when(F.col("WL") == "W", 1).when(F.col("WL") == "L", -1).otherwise(0)
-    prev = F.lag(sign).over(base)
-    cols = _bounded_columns(n, base, season_mean)
-    cols["_sign"] = sign
-    cols["_start"] = F.when(prev.isNull() | (prev != sign), pos)
-    out = rows.withColumns(cols).where(F.col("_shift") == 0)
-    # The run start is the latest change at or before each game: a forward fill over the season.
-    out = forward_fill(out, ["_one_cum"], ["_start"], part=part, default=None)
-    streak = (F.col("_sign") * (pos - F.col("_start") + 1)).cast("int")
-    helper = ["_one", "_pts", "_pts_n", "_one_cum", "_pts_cum", "_pts_n_cum", "_shift", "_chunk", "_sign", "_start"]
-    return out.withColumn("current_streak", streak).drop(*helper)
+    columns = (rolling_stat_means(COUNTING_STATS, [n]), rolling_four_factors(n), volatility_form(n), rolling_ratings(n), contextual())
+    return with_streak(team_games.withColumns({name: column for part in columns for name, column in part.items()}))

@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import PySparkException
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import CrossValidator
@@ -122,12 +122,19 @@ def importance_selection(spark: SparkSession, root: str, threshold: float = 0.05
     return imp.select("feature", "importance", (F.col("importance") > threshold).alias("kept"))
 
 
-def fit_all(train: DataFrame, names: list[str] | None = None) -> dict:
-    """Fit the candidate pipelines concurrently: each fit is a chain of small
-    Spark jobs, so submitting them from parallel threads keeps the cluster busy."""
-    names = names or C.MODELS
+def fit_all(train: DataFrame, settings: dict[str, dict] | None = None, classifiers: dict[str, Estimator] | None = None) -> dict:
+    """Fit the four models, with any ``settings`` of their own, and then the caller's ``classifiers``.
+
+    Each fit is a chain of small Spark jobs, so submitting them from parallel
+    threads keeps the cluster busy.
+    """
+    settings, classifiers = settings or {}, classifiers or {}
+    if taken := set(classifiers) & set(C.MODELS):
+        raise ValueError(f"names already in use: {sorted(taken)}")
+    names = [*C.MODELS, *classifiers]
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        futures = {name: pool.submit(C.fit_model, name, train, FEATURES, LABEL) for name in names}
+        futures = {name: pool.submit(C.fit_model, name, train, FEATURES, LABEL, settings.get(name), estimator=classifiers.get(name))
+                   for name in names}
         return {name: futures[name].result() for name in names}
 
 
@@ -150,7 +157,8 @@ class TrainingRun:
 def _metrics_rows(scored: DataFrame, by: list[str]) -> list[dict]:
     m = EV.classification_metrics(scored.withColumnRenamed("probability", "y_prob").withColumnRenamed("prediction", "y_pred"), by)
     auc = EV.roc_auc(scored.withColumnRenamed("probability", "y_prob"), by)
-    return [r.asDict() for r in m.join(auc, by).select(*by, *METRICS).collect()]
+    games = (F.col("positives") + F.col("negatives")).alias("games")
+    return [r.asDict() for r in m.join(auc, by).select(*by, games, *METRICS).collect()]
 
 
 def saved_metrics(metrics: list[dict], model: str) -> dict[str, float | None]:
@@ -158,15 +166,17 @@ def saved_metrics(metrics: list[dict], model: str) -> dict[str, float | None]:
     return {f"{r['split']}_{m}": r[m] for r in metrics if r["model"] == model for m in METRICS}
 
 
-def run_training(spark: SparkSession, root: str, out_dir: str | None = None, profile: bool = True) -> TrainingRun:
-    """Profile, split, clean, train the four models, pick the best by
-    validation AUC (earlier model wins ties), score the test split, save the
-    best model and write a JSON summary."""
+def run_training(spark: SparkSession, root: str, out_dir: str | None = None, profile: bool = True,
+                 settings: dict[str, dict] | None = None, classifiers: dict[str, Estimator] | None = None) -> TrainingRun:
+    """Profile, split, clean, train the four models and the caller's
+    ``classifiers``, pick the best by validation AUC (earlier model wins ties),
+    score the test split, save the best model and write a JSON summary.
+    ``settings`` replace parameters of the tree models."""
     run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     out_dir = out_dir or scratch_path(spark, "training")
     table = _split(spark, root)
     train = _train(table).cache()
-    models = fit_all(train)
+    models = fit_all(train, settings, classifiers)
     val = None
     for name, model in models.items():
         s = _scored(model, table.where(F.col("split") == "validation"), name)
@@ -176,9 +186,9 @@ def run_training(spark: SparkSession, root: str, out_dir: str | None = None, pro
 
     def key(name: str):
         auc = by_model.get(name, {}).get("roc_auc")
-        return (auc is not None, auc if auc is not None else 0.0, -C.MODELS.index(name))
+        return (auc is not None, auc if auc is not None else 0.0, -list(models).index(name))
 
-    best = max(C.MODELS, key=key)
+    best = max(models, key=key)
     test_rows = _metrics_rows(_scored(models[best], table.where(F.col("split") == "test"), best), ["model", "split"])
     metrics = val_rows + test_rows
     C.save(models[best], out_dir, best, FEATURES, saved_metrics(metrics, best))
@@ -361,17 +371,13 @@ def mllib_params(model: str, setting: dict) -> dict:
     }
 
 
-def random_search(spark: SparkSession, root: str, draws: int = 50, folds: int = 5, seed: int = 42,
-                  parallelism: int = 16) -> DataFrame:
-    """Seeded random search over each tree family's grid by mean fold AUC,
-    with the best setting refit on all train rows.
+def search_settings(train: DataFrame, draws: int = 50, folds: int = 5, seed: int = 42, parallelism: int = 16) -> list[tuple]:
+    """(model, draw, setting as JSON, mean AUC, best of its family) of a seeded random search over each tree family's grid.
 
-    Folds are the stratified folds; MLlib's ``CrossValidator`` fits the draws
-    of a fold concurrently (``parallelism``) and scores exact AUC
-    (``numBins=0``).
+    Folds are the stratified folds of ``train``; MLlib's ``CrossValidator``
+    fits the draws of a fold concurrently (``parallelism``) and scores exact
+    AUC (``numBins=0``).
     """
-    table = _split(spark, root)
-    train = _train(table)
     clean = C.cleaning(FEATURES).fit(train)
     data, n = C.with_weights(clean.transform(train).withColumn("label", C.label_double(LABEL)), LABEL)
     data = cut_lineage(stratified_folds(data, LABEL, "game_id", folds, seed))
@@ -395,10 +401,36 @@ def random_search(spark: SparkSession, root: str, draws: int = 50, folds: int =
     # The two families are independent searches; run them side by side.
     with ThreadPoolExecutor(max_workers=2) as pool:
         parts = [pool.submit(search, "random_forest", FOREST_GRID), pool.submit(search, "boosted_trees", BOOST_GRID)]
-        rows = [row for part in parts for row in part.result()]
+        return [row for part in parts for row in part.result()]
+
+
+def random_search(spark: SparkSession, root: str, draws: int = 50, folds: int = 5, seed: int = 42) -> DataFrame:
+    """The settings tried for each tree family on the train split, with their mean fold AUC."""
+    rows = search_settings(_train(_split(spark, root)), draws, folds, seed)
     return spark.createDataFrame(rows, "model string, draw int, params string, mean_auc double, is_best boolean")
 
 
+def tuned_training_run(spark: SparkSession, root: str, tune: bool = True, draws: int = 50, folds: int = 5, seed: int = 42,
+                       classifiers: dict[str, Estimator] | None = None, out_dir: str | None = None) -> DataFrame:
+    """Tune the tree models on the train split, train them beside the baselines and the caller's ``classifiers``, and save the best.
+
+    One row per model on the validation split, and one for the best on the
+    test split. The tuned models are refitted on the whole train split. The
+    folder of results also gets the table's profile, the cross-validated
+    metrics of the two baselines and a JSON summary.
+    """
+    out_dir = out_dir or scratch_path(spark, "tuned")
+    found = search_settings(_train(_split(spark, root)), draws, folds, seed) if tune else []
+    chosen = {model: params for model, _, params, _, best in found if best}
+    run = run_training(spark, root, out_dir, settings={m: mllib_params(m, json.loads(p)) for m, p in chosen.items()}, classifiers=classifiers)
+    cross_validate(spark, root, folds, seed).write.mode("overwrite").parquet(f"{out_dir}/cross_validation")
+    rows = [(r["model"], r["split"], chosen.get(r["model"], "default"), r["games"], *(r[m] for m in METRICS), r["model"] == run.best)
+            for r in run.metrics]
+    return spark.createDataFrame(
+        rows, "model string, split string, params string, games long, accuracy double, precision double, recall double, "
+        "f1 double, roc_auc double, is_best boolean")
+
+
 def default_prediction_date(spark: SparkSession, root: str) -> dt.date:
     """The day before the first scheduled game after the last played game date."""
     logs = read_table(spark, root, "game_logs")

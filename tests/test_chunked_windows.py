@@ -1,10 +1,7 @@
-"""The chunked paths for oversized team groups give the same values as the
-plain windows (tiny chunks force many chunks, halos and carry-ins)."""
+"""As-of form against a search through all earlier games, and windows over groups with null keys."""
 
 from __future__ import annotations
 
-import pytest
-
 from courtside.operators import form as FM
 from courtside.operators import matchups as M
 from courtside.operators.ordering import forward_fill, running_sums
@@ -12,20 +9,6 @@ from courtside.operators.team_games import team_games
 from courtside.sources.tables import read_table
 
 
-def _by_key(df, cols):
-    return {(r.TEAM_ID, r.GAME_ID): tuple(r[c] for c in cols) for r in df.select("TEAM_ID", "GAME_ID", *cols).collect()}
-
-
-def test_chunked_form_equals_plain(spark, root):
-    tg = team_games(read_table(spark, root, "game_logs")).cache()
-    plain = _by_key(FM.team_form(tg), FM.FORM_COLUMNS)
-    chunked = _by_key(FM.chunked_team_form(tg, 10, chunk_rows=12), FM.FORM_COLUMNS)
-    assert plain.keys() == chunked.keys()
-    for k, row in plain.items():
-        for name, a, b in zip(FM.FORM_COLUMNS, row, chunked[k]):
-            assert (a is None and b is None) or a == pytest.approx(b, abs=1e-9), (k, name, a, b)
-
-
 def test_asof_form_is_the_latest_earlier_game(spark, root):
     form = FM.team_form(team_games(read_table(spark, root, "game_logs"))).cache()
     keep = ["TEAM_ID", "GAME_ID", "game_date", "is_home"]

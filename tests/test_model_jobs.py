@@ -8,6 +8,7 @@ import glob
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from courtside.models import classifiers as C
@@ -142,3 +143,32 @@ def test_monthly_retraining_never_sees_its_own_month(spark, table):
     later = [g for g, r in before.items() if r["month"] > month and r["probability"] is not None]
     assert later and any(before[g]["probability"] != after[g]["probability"] for g in later)
     assert any(r["probability"] is None for r in before.values())
+
+
+def test_tuned_training_never_sees_later_labels(spark, root, tmp_path, monkeypatch, table):
+    """With small grids and a model of the caller's own; flipping validation and test labels must leave every fit as it was."""
+    monkeypatch.setattr(modelling, "FOREST_GRID", modelling.FOREST_GRID | {"numTrees": [3, 5], "maxDepth": [2]})
+    monkeypatch.setattr(modelling, "BOOST_GRID", modelling.BOOST_GRID | {"maxIter": [2, 3], "maxDepth": [2]})
+    own = {"stump": DecisionTreeClassifier(maxDepth=1, weightCol="weight", seed=1)}
+    runs, train = [], modelling.run_training
+
+    def kept(*args, **options):
+        runs.append(train(*args, **options))
+        return runs[-1]
+
+    monkeypatch.setattr(modelling, "run_training", kept)
+    monkeypatch.setattr(modelling, "cross_validate", lambda spark, *rest: spark.range(1))
+    flipped = table.withColumn(LABEL, F.when(F.col("split") == "train", F.col(LABEL).cast("int")).otherwise(1 - F.col(LABEL).cast("int")))
+    for name, rows in (("as_is", table), ("flipped", flipped)):
+        monkeypatch.setattr(modelling, "split_training_table", lambda *_, rows=rows: rows)
+        got = modelling.tuned_training_run(spark, root, draws=2, folds=2, classifiers=own, out_dir=str(tmp_path / name)).collect()
+        best = {r["model"] for r in got if r["is_best"]}
+        assert {(r["model"], r["split"]) for r in got} == {(m, "validation") for m in [*C.MODELS, "stump"]} | {(*best, "test")}
+        assert {r["model"] for r in got if r["params"] != "default"} <= C.ENSEMBLES
+        assert all(r["games"] == table.where(F.col("split") == r["split"]).count() for r in got)
+        assert C.load(str(tmp_path / name))[1]["model"] in best
+    for name in [*C.MODELS, "stump"]:
+        a, b = (C.score(run.models[name], table, ["game_id"]).toPandas().set_index("game_id")["probability"].sort_index() for run in runs)
+        assert np.allclose(a, b, atol=1e-9), name
+    with pytest.raises(ValueError):
+        modelling.fit_all(table, classifiers={"naive_bayes": own["stump"]})

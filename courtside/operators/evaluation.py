@@ -73,8 +73,8 @@ def approx_roc_auc(scored: DataFrame, by: list[str], quantiles: int = 500, k: in
     One aggregate reads the rows once and merges the sketches across tasks, at
     about 200 kB each. The share of correctly ranked pairs is then taken over
     ``quantiles`` evenly spaced scores of either class, ties counting half.
-    The error stays below 1 / quantiles plus both sketches' rank errors: 0.004
-    with the defaults.
+    The expected error is at most 1 / quantiles plus both sketches' rank errors,
+    which hold with high probability: together below 0.004 with the defaults.
     """
     label, ranks = F.col("y_true"), F.array(*(F.lit((i + 0.5) / quantiles) for i in range(quantiles)))
     sketched = scored.groupBy(*by).agg(

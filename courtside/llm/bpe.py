@@ -12,10 +12,12 @@ import base64
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
@@ -27,6 +29,8 @@ from courtside.llm import buffers
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 BUNDLE_BYTES = 8 << 20
+RUN = 1 << 18
+"""Words or ids that are put together at a time; it bounds what a task holds besides its input and output."""
 
 # The pattern's letters, numbers and white space below U+0100; the standard library reads such texts faster.
 _L, _N, _S = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾", "\t-\r \x85\xa0"
@@ -49,13 +53,13 @@ def read_ranks(folder: str | None = None, name: str = VOCABULARY) -> dict[bytes,
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers below 2**32, compressed one byte plane after the other."""
+    """Whole numbers below 2**31, compressed one byte plane after the other."""
     return pa.compress(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), "zstd", asbytes=True)
 
 
 def _unpack(data: bytes, count: int) -> np.ndarray:
     planes = np.frombuffer(pa.decompress(data, 4 * count, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, count).T).view("<u4").reshape(-1).astype(np.int64)
+    return np.ascontiguousarray(planes.reshape(4, count).T).view("<i4").reshape(-1)
 
 
 def _gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -65,6 +69,17 @@ def _gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return flat[np.repeat(starts - (ends - sizes), sizes) + np.arange(total)]
 
 
+def _runs(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First and end row of runs of rows with about RUN items together; a larger row is a run of its own."""
+    ends = np.cumsum(sizes, dtype=np.int64)
+    row = 0
+    while row < len(ends):
+        before = ends[row - 1] if row else 0
+        end = max(row + 1, int(np.searchsorted(ends, before + RUN, side="right")))
+        yield row, end
+        row = end
+
+
 _BUNDLE = "bundle long, docs array<long>, sizes array<int>, places binary, count int, words binary, bytes int, lengths binary"
 _WORDS = "part int, bundle long, count int, words binary, bytes int, lengths binary"
 
@@ -96,7 +111,7 @@ def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for text in batch.column(1).slice(row, end - row).to_pylist():
                 words = pre_tokens(text or "")
                 sizes.append(len(words))
-                places.append(np.fromiter([known.setdefault(w, len(known)) for w in words], np.int64, len(words)))
+                places.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.int32, len(words)))
             rest = _packed_words([w.encode("utf-8", "replace") for w in known])
             yield _record([[number, batch.column(0).slice(row, end - row).to_pylist(), sizes, _pack(np.concatenate(places)), *rest]], _BUNDLE,
                           [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.int32(), pa.binary(), pa.int32(), pa.binary()])
@@ -125,17 +140,17 @@ def _deal(parts: int):
 def _encode(shared):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
-        known: dict[bytes, list[int]] = {}
+        known: dict[bytes, bytes] = {}
         for batch in batches:
             for row in batch.to_pylist():
                 codes = []
                 for word in _unpacked_words(row["count"], row["words"], row["bytes"], row["lengths"]):
                     ids = known.get(word)
                     if ids is None:
-                        ids = known[word] = encoder.encode_ordinary(word.decode())
+                        ids = known[word] = array("i", encoder.encode_ordinary(word.decode())).tobytes()
                     codes.append(ids)
-                sizes = np.fromiter(map(len, codes), np.int64, len(codes))
-                flat = np.fromiter((i for ids in codes for i in ids), np.int64, int(sizes.sum()))
+                sizes = np.fromiter(map(len, codes), np.int32, len(codes)) // 4
+                flat = np.frombuffer(b"".join(codes), np.int32)
                 yield _record([[row["bundle"], row["part"], len(codes), _pack(sizes), len(flat), _pack(flat)]], _CODES,
                               [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int32(), pa.binary()])
     return encode
@@ -149,7 +164,7 @@ def _assemble(parts: int):
         out = []
         for row in bundle.to_pylist():
             part = _parts(_unpacked_words(row["count"], row["words"], row["bytes"], row["lengths"]), parts)
-            sizes, starts, flat, at = np.zeros(row["count"], np.int64), np.zeros(row["count"], np.int64), [np.zeros(0, np.int64)], 0
+            sizes, starts, flat, at = np.zeros(row["count"], np.int64), np.zeros(row["count"], np.int64), [np.zeros(0, np.int32)], 0
             for code in codes.to_pylist():
                 mine = np.flatnonzero(part == code["part"])
                 sizes[mine] = n = _unpack(code["sizes"], code["count"])
@@ -158,8 +173,12 @@ def _assemble(parts: int):
                 at += code["total"]
             docs = np.asarray(row["sizes"], np.int64)
             places = _unpack(row["places"], int(docs.sum()))
-            ids = _gather(np.concatenate(flat), starts[places], sizes[places])
-            ends = np.r_[0, np.cumsum(sizes[places])][np.r_[0, np.cumsum(docs)]]
+            ends = np.r_[0, np.cumsum(sizes[places])]
+            flat, ids = np.concatenate(flat), np.empty(ends[-1], np.int32)
+            for a in range(0, len(places), RUN):
+                words = places[a : a + RUN]
+                ids[ends[a] : ends[a + len(words)]] = _gather(flat, starts[words], sizes[words])
+            ends = ends[np.r_[0, np.cumsum(docs)]]
             out.append(pa.table({"id": pa.array(row["docs"], pa.int64()),
                                  "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))}))
         return pa.concat_tables(out)
@@ -197,11 +216,14 @@ def decode_ids(tokens: DataFrame, ids_col: str = "ids", out_col: str = "decoded"
         starts = np.cumsum(sizes) - sizes
         for batch in batches:
             column = batch.schema.get_field_index(ids_col)
-            texts = []
-            for ids in batch.column(column):
-                ids = np.asarray(ids.values, np.int64) if ids.is_valid else np.zeros(0, np.int64)
-                texts.append(_gather(flat, starts[ids], sizes[ids]).tobytes())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, out_col])
+            counts = np.asarray(pc.fill_null(pc.list_value_length(batch.column(column)), 0))
+            for row, end in _runs(counts):
+                part = batch.slice(row, end - row)
+                texts = []
+                for ids in part.column(column):
+                    ids = np.asarray(ids.values) if ids.is_valid else np.zeros(0, np.int32)
+                    texts.append(b"".join(_gather(flat, starts[i], sizes[i]).tobytes() for i in (ids[a : a + RUN] for a in range(0, len(ids), RUN))))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, out_col])
 
     kept = tokens.drop(out_col)
     return kept.mapInArrow(decode, StructType([*kept.schema.fields, StructField(out_col, BinaryType())]))

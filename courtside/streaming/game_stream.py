@@ -1,38 +1,38 @@
 """Continuous per-game results from landing play-by-play files.
 
 Plays land as files, a game possibly late, twice, or spread over several
-files. A Structured Streaming file source picks up new files; each
-micro-batch (``foreachBatch``):
-
-1. writes its plays to a plays store under its own batch id, so a replayed
-   batch overwrites rather than duplicates;
-2. recomputes the result of every game the batch touched from all of that
-   game's stored plays (repeated events count once, order by event number);
-3. upserts those results by game into a result store bucketed by a hash of the
-   game id, rewriting only the touched buckets through a staging folder.
-
-The checkpoint records which files were consumed, so a stopped query resumes
-where it left off, and a batch replayed after a crash rewrites the same plays
-and the same results. Per-game state lives in the stores, not in executor
-memory, so it survives executor loss and scales with the number of games.
+files. A Structured Streaming file source picks up new files, and Spark's state
+store keeps every game's plays by its id. A micro-batch
+
+1. adds its plays to the state of the games they belong to and passes on all
+   plays of just those games (``plays_of_touched_games``);
+2. recomputes these games' results and upserts them by game into a result store
+   bucketed by a hash of the game id, rewriting only the touched buckets.
+
+So a batch reads what it touches, however many games came before. The checkpoint
+records the consumed files and the state of every batch: a stopped query resumes
+where it left off, and a batch replayed after a crash gives the same results.
+State larger than the executors' memory needs the RocksDB provider
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from courtside.session import cut_lineage
 from courtside.sources.schemas import PLAYS
 
 BUCKETS = 64
-STORED_PLAYS = T.StructType(
-    PLAYS.fields + [T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())]
-)
+PLAY = ["EVENTNUM", "SCORE", "VISITORSCORE"]
+NEVER = (1 << 63) - 1
 
 
 def bucket_of(game: str) -> F.Column:
@@ -48,6 +48,31 @@ def read_plays_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*
     return reader.parquet(landing_dir)
 
 
+def _remember(game: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    columns = [*PLAY, "landed"]
+    known = [pd.DataFrame(dict(zip(columns, state.get)))] if state.exists else []
+    plays = pd.concat([*known, *(batch[columns] for batch in batches)])
+    plays = plays.sort_values("landed").drop_duplicates(PLAY)
+    state.update(tuple(plays[c].tolist() for c in columns))
+    plays.insert(0, "GAME_ID", game[0])
+    yield plays
+
+
+def plays_of_touched_games(stream: DataFrame) -> DataFrame:
+    """All plays so far of the games that a micro-batch has plays of.
+
+    A play that lands again unchanged counts once, with its first landing time.
+    Only what results are computed from is kept: event number, scores and
+    landing time. A play without a game or an event number is left out.
+    """
+    plays = stream.where(F.col("GAME_ID").isNotNull() & F.col("EVENTNUM").isNotNull()).select(
+        "GAME_ID", *PLAY, F.coalesce(F.unix_micros("ingested_at"), F.lit(NEVER)).alias("landed"))
+    known = plays.groupBy("GAME_ID").applyInPandasWithState(
+        _remember, "GAME_ID string, EVENTNUM long, SCORE string, VISITORSCORE string, landed long",
+        "events array<long>, home array<string>, away array<string>, landed array<long>", "update", GroupStateTimeout.NoTimeout)
+    return known.select("GAME_ID", *PLAY, F.when(F.col("landed") < NEVER, F.timestamp_micros("landed")).alias("ingested_at"))
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table, or None while nothing has been written; any other fault is raised, so no store is taken for missing."""
     try:
@@ -95,8 +120,8 @@ def upsert_by_key(spark: SparkSession, store: str, rows: DataFrame, key: str | l
 class GameResultStream:
     """Maintain ``summarize(plays of touched games)`` per game from a play stream.
 
-    ``summarize`` maps plays (all stored plays of the touched games) to one
-    row per game with a ``game_id`` column.
+    ``summarize`` maps plays (all plays so far of the touched games, with the
+    columns of ``plays_of_touched_games``) to one row per game with a ``game_id`` column.
     """
 
     def __init__(self, spark: SparkSession, store: str, summarize: Callable[[DataFrame], DataFrame]):
@@ -104,29 +129,20 @@ class GameResultStream:
         self.store = store.rstrip("/")
         self.summarize = summarize
 
-    @property
-    def plays_store(self) -> str:
-        return f"{self.store}/plays"
-
     @property
     def results_store(self) -> str:
         return f"{self.store}/results"
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        staged = batch.withColumn("bucket", bucket_of("GAME_ID"))
-        staged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.plays_store}/batch={batch_id}")
-        touched = staged.select("GAME_ID", "bucket").distinct()
-        stored = spark.read.schema(STORED_PLAYS).parquet(self.plays_store)
-        plays = stored.join(touched.select("bucket").distinct(), "bucket", "left_semi").join(
-            touched.select("GAME_ID"), "GAME_ID", "left_semi"
-        )
-        results = self.summarize(plays.drop("batch", "bucket")).withColumn("bucket", bucket_of("game_id"))
-        upsert_by_key(spark, self.results_store, results, "game_id", "bucket",
-                      f"{self.store}/staging/batch={batch_id}")
+        plays = cut_lineage(batch)
+        if plays.isEmpty():
+            return
+        results = self.summarize(plays).withColumn("bucket", bucket_of("game_id"))
+        upsert_by_key(self.spark, self.results_store, results, "game_id", "bucket", f"{self.store}/staging/batch={batch_id}")
 
     def run(self, stream: DataFrame, checkpoint: str, available_now: bool = True):
-        writer = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
+        known = plays_of_touched_games(stream)
+        writer = known.writeStream.outputMode("update").foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         query = writer.start()
         if available_now:

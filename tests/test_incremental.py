@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from courtside.plans import daily
 from courtside.sources.tables import read_table
-from courtside.streaming.game_stream import read_stored, upsert_by_key
+from courtside.streaming.game_stream import GameResultStream, read_plays_stream, read_stored, upsert_by_key
 from conftest import data_dir
 
 
@@ -91,6 +91,30 @@ def test_stream_restart_equals_batch(spark):
     assert _rows(streamed, cols) == _rows(batch, cols)
 
 
+def test_a_batch_is_given_the_plays_of_the_games_it_touches(spark, tmp_path):
+    """Made-up plays: the second batch completes g1 and repeats one of its plays; g2 isn't read again."""
+    seen = []
+
+    class Watched(GameResultStream):
+        def process_batch(self, batch, batch_id):
+            seen.append(sorted((r.GAME_ID, r.EVENTNUM, r.SCORE, r.ingested_at.day) for r in batch.collect()))
+            super().process_batch(batch, batch_id)
+
+    landings = [[("g1", 1, "2", 1), ("g1", 2, None, 1), ("g2", 1, "3", 1)], [("g1", 1, "2", 5), ("g1", 3, "9", 5)]]
+    (tmp_path / "landing").mkdir()
+    for k, rows in enumerate(landings):
+        plays = spark.createDataFrame(rows, "GAME_ID string, EVENTNUM long, SCORE string, day int").withColumns(
+            {"VISITORSCORE": F.lit(None).cast("string"), "ingested_at": F.make_timestamp(F.lit(2024), F.lit(1), "day", F.lit(0), F.lit(0), F.lit(0))})
+        _land(plays.drop("day").coalesce(1), str(tmp_path / "landing"), f"landing-{k}")
+        job = Watched(spark, str(tmp_path / "work"), daily.live_summary)
+        job.run(read_plays_stream(spark, str(tmp_path / "landing")), str(tmp_path / "checkpoint"))
+    seen = [plays for plays in seen if plays]
+    assert seen == [
+        [("g1", 1, "2", 1), ("g1", 2, None, 1), ("g2", 1, "3", 1)],
+        [("g1", 1, "2", 1), ("g1", 2, None, 1), ("g1", 3, "9", 5)]]
+    assert _rows(job.results(), ["game_id", "home_score", "plays_seen"]) == [("g1", 9, 3), ("g2", 3, 1)]
+
+
 def test_a_game_whose_date_changes_moves(spark, tmp_path):
     store = str(tmp_path / "store")
     for turn, rows in enumerate([[("g1", "2024-01-01", 1), ("g2", "2024-01-01", 2)], [("g1", "2024-01-03", 3)], [("g2", "2024-01-03", 4)]]):

@@ -91,15 +91,26 @@ def approx_roc_auc(scored: DataFrame, by: list[str], quantiles: int = 500, k: in
     return spread.select(*by, F.when(both, wins / (2.0 * quantiles * quantiles)).alias("roc_auc"), "positives", "negatives")
 
 
-def log_loss(scored: DataFrame, by: list[str]) -> DataFrame:
-    p = F.least(F.greatest(F.col("y_prob"), F.lit(EPS)), F.lit(1 - EPS))
+def mean_log_loss(prob: str) -> Column:
+    """Aggregate: mean log loss of the probabilities in ``prob``; null while a class is absent."""
+    p = F.least(F.greatest(F.col(prob), F.lit(EPS)), F.lit(1 - EPS))
     y = F.col("y_true").cast("double")
-    loss = -(y * F.ln(p) + (1 - y) * F.ln(1 - p))
-    agg = scored.groupBy(*by).agg(
-        F.avg(loss).alias("_ll"), F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("y_true") == 1).alias("_p"), F.count_if(F.col("y_true") == 0).alias("_q"),
-    )
-    return agg.select(*by, F.when((F.col("_p") > 0) & (F.col("_q") > 0), F.col("_ll")).alias("log_loss"), "n")
+    both = (F.count_if(F.col("y_true") == 1) > 0) & (F.count_if(F.col("y_true") == 0) > 0)
+    return F.when(both, F.avg(-(y * F.ln(p) + (1 - y) * F.ln(1 - p))))
+
+
+def log_loss(scored: DataFrame, by: list[str]) -> DataFrame:
+    return scored.groupBy(*by).agg(mean_log_loss("y_prob").alias("log_loss"), F.count(F.lit(1)).alias("n"))
+
+
+def implied_chance(odds: Column) -> Column:
+    """The chance at which a bet at these American odds breaks even."""
+    return F.when(odds < 0, -odds / (100 - odds)).otherwise(100 / (100 + odds))
+
+
+def payout(odds: Column, stake: float) -> Column:
+    """What a won bet pays beyond its stake at American odds."""
+    return F.when(odds < 0, stake * 100 / F.abs(odds)).otherwise(stake * odds / 100)
 
 
 def class_report(scored: DataFrame, by: list[str]) -> DataFrame:

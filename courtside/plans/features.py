@@ -15,6 +15,7 @@ from courtside.operators import form as FM
 from courtside.operators import matchups as M
 from courtside.operators.games import schedule_current
 from courtside.operators.labels import LABEL, label_listed_games
+from courtside.operators.strength import fixture_strength
 from courtside.operators.team_games import KEY, efficiency_columns, latest_team_games, team_games
 from courtside.sources.tables import read_table
 
@@ -131,6 +132,12 @@ def pregame_feature_table(spark: SparkSession, root: str) -> DataFrame:
     return M.fixture_features(fixtures, _team_games(spark, root)).join(labels, "GAME_ID", "left")
 
 
+def pregame_strength(spark: SparkSession, root: str) -> DataFrame:
+    """Each scheduled game's two teams rated on the season so far, opponents taken into account, with the expected home margin."""
+    fixtures = schedule_current(read_table(spark, root, "schedule")).select("GAME_ID", "game_date", "HOME_TEAM_ID", "VISITOR_TEAM_ID")
+    return fixture_strength(fixtures, latest_team_games(read_table(spark, root, "game_logs")))
+
+
 def pregame_form_asof(spark: SparkSession, root: str) -> DataFrame:
     """Each scheduled game's two teams with their latest form from before the game date."""
     fixtures = schedule_current(read_table(spark, root, "schedule"))

@@ -13,6 +13,7 @@ from courtside.functions.calendar import parse_date, season_label
 from courtside.operators import labels as L
 from courtside.operators.games import distinct_games as _distinct_games
 from courtside.operators import plays as plays_ops
+from courtside.operators.live import live_chances
 from courtside.operators.plays import ingest_plays, score_diffs
 from courtside.sources.tables import read_table
 
@@ -97,3 +98,9 @@ def labels_with_season(spark: SparkSession, root: str, threshold: int = 5) -> Da
 def game_flow(spark: SparkSession, root: str, threshold: int = 5) -> DataFrame:
     """How each game swung: longest unanswered runs, the first big lead, and when both sides had led big."""
     return plays_ops.game_flow(read_table(spark, root, "plays"), threshold)
+
+
+def live_label_chance(spark: SparkSession, root: str, threshold: int = 5) -> DataFrame:
+    """Minute by minute, the chance that both sides will have led by ``threshold``, from earlier games in the same state."""
+    dates = read_table(spark, root, "game_logs").groupBy("GAME_ID").agg(F.max(parse_date("GAME_DATE")).alias("game_date"))
+    return live_chances(read_table(spark, root, "plays"), dates, threshold)

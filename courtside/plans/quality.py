@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.operators import prep as PR
+from courtside.operators.drift import monthly_drift
 from courtside.operators import quality as Q
 from courtside.operators.labels import LABEL
 from courtside.operators.matchups import MATCHUP_FEATURES
@@ -184,3 +185,12 @@ def feature_table_profile(spark: SparkSession, root: str) -> DataFrame:
     t = training_table(spark, root)
     prof = Q.column_profile(t, columns=double_columns(t))
     return prof.select("column_name", "missing", "missing_pct", "min", "max", "mean", "std", "lower", "upper", "outliers")
+
+
+def drift_monitor(spark: SparkSession, root: str, alerts: str | None = None) -> DataFrame:
+    """How far features and label have moved from the training data each month; drifted ones are also written to ``alerts``, a new folder."""
+    table = split_training_table(spark, root)
+    series = [f.name for f in table.schema.fields if f.dataType.typeName() == "double"] + [LABEL]
+    report = cut_lineage(monthly_drift(table, series))
+    report.where("drifted").write.parquet(alerts or scratch_path(spark, "drift-alerts"))
+    return report

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.operators.form import COUNTING_STATS, last_n, rolling_stat_means
+from courtside.operators.form import COUNTING_STATS, rolling_stat_means
 from courtside.operators.labels import LABEL
 from courtside.operators.ordering import forward_fill
 
@@ -177,7 +177,7 @@ def _past_records(team_games: DataFrame, n: int) -> DataFrame:
     games = team_games.withColumns({"venue": F.when(away, "away").otherwise("home"), "won": won})
     form = games.withColumns(stats).select(
         F.lit("form").alias("about"), "TEAM_ID", "game_date", "GAME_ID", F.col("game_date").alias("played"), *stats)
-    at_venue = last_n(n, Window.partitionBy("TEAM_ID", "venue").orderBy("game_date", "GAME_ID"))
+    at_venue = Window.partitionBy("TEAM_ID", "venue").orderBy("game_date", "GAME_ID").rowsBetween(-(n - 1), 0)
     venue = games.select(F.col("venue").alias("about"), "TEAM_ID", "game_date", "GAME_ID", F.avg("won").over(at_venue).alias("win_share"))
     sides = games.select("GAME_ID", F.col("TEAM_ID").alias("against"))
     so_far = Window.partitionBy("TEAM_ID", "against").orderBy("game_date", "GAME_ID").rowsBetween(Window.unboundedPreceding, 0)

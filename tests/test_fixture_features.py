@@ -31,3 +31,8 @@ def test_form_at_the_venue_covers_the_last_ten_games_there(features):
     got = {k: (r["home_venue_win_pct"], r["away_venue_win_pct"]) for k, r in features.items()}
     # Before f2 team 1 played 12 games at home and won the first 3, of which the last ten hold one.
     assert got == {"f0": (None, None), "f1": (1.0, 0.0), "f2": (0.1, 0.9), "f3": (1.0, None)}
+
+
+def test_rest_and_earlier_meetings_are_from_before_the_fixture(features):
+    got = {k: (r["rest_diff"], r["h2h_games"], r["h2h_home_win_pct"]) for k, r in features.items()}
+    assert got == {"f0": (None, 0, None), "f1": (0, 4, 1.0), "f2": (0, 24, 0.25), "f3": (None, 0, None)}

@@ -127,11 +127,16 @@ def _whole() -> Window:
     return Window.partitionBy(F.lit(0))
 
 
+GROUPED_ROWS = 250_000
+"""Whole rows are grouped in parts of about this many, so that a task's memory doesn't grow with the table."""
+
+
 def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, and rows that repeat an earlier row exactly (nulls equal)."""
     out = None
     for name, df in tables.items():
-        counted = df.groupBy(*df.columns).count().agg(
+        parts = 1 + df.count() // GROUPED_ROWS
+        counted = df.repartition(parts, *df.columns).groupBy(*df.columns).count().agg(
             F.sum("count").alias("rows"), F.count(F.lit(1)).alias("_distinct")
         )
         part = counted.select(

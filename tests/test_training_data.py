@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from courtside.operators import quality
+from courtside.operators.matchups import MATCHUP_FEATURES
 from courtside.operators.ordering import exact_quantiles
 from courtside.plans.features import training_table
-from courtside.plans.quality import split_training_table
+from courtside.plans.quality import feature_table_profile, split_training_table
 
 
 @pytest.fixture
@@ -55,3 +57,18 @@ def test_quantiles_match_interpolation_between_neighbours(spark):
     for c in "ab":
         assert got[c] == pytest.approx(pdf[c].astype(float).quantile([0.0, 0.25, 0.5, 0.75, 1.0]).tolist())
     assert got["c"] is None
+
+
+def test_profile_reads_the_training_table_that_is_there(spark, landed, monkeypatch):
+    rows = split_training_table(spark, landed).count()
+    monkeypatch.setattr("courtside.plans.quality.training_table", lambda *_: pytest.fail("built again"))
+    profile = feature_table_profile(spark, landed).collect()
+    assert rows and len(profile) == len(MATCHUP_FEATURES)
+
+
+def test_repeated_rows_are_counted_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(quality, "GROUPED_ROWS", 7)
+    rows = [(k % 30, None if k % 2 else -0.0 if k < 30 else 0.0) for k in range(90)]
+    tables = {"some": spark.createDataFrame(rows, "a long, b double"), "none": spark.createDataFrame([], "a long")}
+    got = {r["table_name"]: tuple(r)[1:3] for r in quality.duplicate_rows(tables).collect()}
+    assert got == {"some": (90, 60), "none": (0, 0)}

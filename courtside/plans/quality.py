@@ -182,7 +182,8 @@ def standardize_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_table_profile(spark: SparkSession, root: str) -> DataFrame:
-    t = training_table(spark, root)
+    """Missing values, ranges, spread and outliers of every feature, from the shared training table."""
+    t = split_training_table(spark, root)
     prof = Q.column_profile(t, columns=double_columns(t))
     return prof.select("column_name", "missing", "missing_pct", "min", "max", "mean", "std", "lower", "upper", "outliers")
 

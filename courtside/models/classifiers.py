@@ -40,6 +40,8 @@ from courtside.operators.prep import ImputeClip, ImputeClipModel, Standardize
 
 MODELS = ["logistic_regression", "naive_bayes", "random_forest", "boosted_trees"]
 ENSEMBLES = {"random_forest", "boosted_trees"}
+ROWS_PER_TASK = 20_000
+"""Fits take hundreds of passes, and every task of a pass costs time and reports to the driver, so none gets fewer rows than this without need."""
 
 
 def label_double(label: str) -> F.Column:
@@ -103,7 +105,7 @@ def fit_model(name: str, train: DataFrame, features: list[str], label: str, para
         stages.append(Standardize(inputCols=features))
     stages += [VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"),
                classifier(name, n, params) if estimator is None else _bound(estimator)]
-    return Pipeline(stages=stages).fit(data)
+    return Pipeline(stages=stages).fit(data.coalesce(1 + int(n) // ROWS_PER_TASK))
 
 
 def score(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:

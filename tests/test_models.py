@@ -9,6 +9,7 @@ import tempfile
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from courtside.models import classifiers as C
 
@@ -88,3 +89,16 @@ def test_models_learn_and_round_trip(spark, planted, name):
     assert target.endswith("ensemble" if name in C.ENSEMBLES else "baseline")
     after = C.score(loaded, planted, ["game_id"]).toPandas().sort_values("game_id")
     assert np.allclose(after["probability"].to_numpy(), first["probability"].to_numpy())
+
+
+def test_fits_read_few_rows_in_one_task(planted):
+    """Every pass of a fit costs a report to the driver for each task."""
+    tasks = []
+
+    class Watched(LogisticRegression):
+        def _fit(self, dataset):
+            tasks.append(dataset.rdd.getNumPartitions())
+            return super()._fit(dataset)
+
+    C.fit_model("own", planted.repartition(40), FEATURES, "label", estimator=Watched())
+    assert tasks == [1]

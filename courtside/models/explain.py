@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from courtside.session import scratch_path
 
-BLOCK = 2_000_000
+BLOCK = 500_000
 """Rows are worked on in blocks of about this many leaf and feature pairs."""
+ROWS_PER_TASK = 2_000
+"""A row meets every leaf of the ensemble, which takes milliseconds, so even a table of few bytes is dealt over many tasks."""
 
 
 @dataclass(frozen=True)
@@ -50,23 +52,28 @@ class Leaves:
         """Scores of the rows of ``x``, and each feature's contribution to them."""
         leaves, depth = self.feature.shape
         at, weight = np.polynomial.legendre.leggauss(depth // 2 + 1)
-        owner = np.zeros((leaves * depth, x.shape[1]))
-        owner[np.arange(leaves * depth), self.feature.ravel()] = 1
+        # The steps of the paths come first, so that whole layers of leaves and rows are multiplied at once.
+        feature, low, high, share = self.feature.T, self.low.T[..., None], self.high.T[..., None], self.share.T[..., None]
+        owner = np.zeros((x.shape[1], leaves * depth))
+        owner[feature.ravel(), np.arange(leaves * depth)] = 1
         scores, parts = np.empty(len(x)), np.empty(x.shape)
         step = max(1, BLOCK // (leaves * depth))
         for k in range(0, len(x), step):
-            seen = x[k : k + step][:, self.feature]
+            seen = x[k : k + step].T[feature]
             # As in the trees, a value that isn't a number goes to the right.
-            met = (~(seen <= self.low) & ((seen <= self.high) | np.isinf(self.high))).astype(float)
-            others = np.zeros_like(met)
+            met = (~(seen <= low) & ((seen <= high) | np.isinf(high))).astype(float)
+            gain, others = met - share, np.zeros_like(met)
             for q, w in zip((at + 1) / 2, weight / 2, strict=True):
-                factor = self.share + (met - self.share) * q
-                before, after = np.ones_like(factor), np.ones_like(factor)
-                before[..., 1:] = np.cumprod(factor[..., :-1], 2)
-                after[..., :-1] = np.cumprod(factor[..., :0:-1], 2)[..., ::-1]
-                others += w * before * after
-            scores[k : k + step] = met.prod(2) @ self.value
-            parts[k : k + step] = ((met - self.share) * others * self.value[:, None]).reshape(len(met), -1) @ owner
+                factor = share + gain * q
+                after = np.ones_like(factor)
+                for d in range(depth - 1, 0, -1):
+                    np.multiply(after[d], factor[d], out=after[d - 1])
+                before = np.full_like(factor[0], w)
+                for d in range(depth):
+                    others[d] += before * after[d]
+                    before *= factor[d]
+            scores[k : k + step] = self.value @ met.prod(0)
+            parts[k : k + step] = (owner @ (gain * others * self.value[:, None]).reshape(leaves * depth, -1)).T
         return scores, parts
 
 
@@ -131,7 +138,8 @@ def contributions(rows: DataFrame, keep: list[str], features: list[str], leaves:
                 new = [pa.array(scores), pa.ListArray.from_arrays(cuts, pa.array(parts.ravel()))]
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *new], [*keep, "score", "contributions"])
 
-    return rows.select(*keep, *features).mapInArrow(explain, f"{kinds}, score double, contributions array<double>")
+    dealt = rows.select(*keep, *features).repartition(1 + rows.count() // ROWS_PER_TASK)
+    return dealt.mapInArrow(explain, f"{kinds}, score double, contributions array<double>")
 
 
 def by_feature(explained: DataFrame, keep: list[str], features: list[str], base: float) -> DataFrame:

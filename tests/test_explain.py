@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from courtside.models import classifiers as C
 from courtside.models import explain as X
@@ -79,3 +80,13 @@ def test_trees_without_splits(games):
     model = C.fit_model("boosted_trees", games, FEATURES, "label", {"maxIter": 2, "maxDepth": 0})
     got = explain_boosted(model, games, ["game_id"], FEATURES).collect()
     assert len(got) == 4 * 161 and {r["contribution"] for r in got} == {0.0} and all(r["score"] == r["base_value"] for r in got)
+
+
+def test_rows_of_one_partition_are_explained_by_many_tasks(spark):
+    """Made-up rows in one partition; the only split sends one training row in four to the left."""
+    leaves = X.Leaves(np.array([[0], [0]]), np.array([[-np.inf], [0.5]]), np.array([[0.5], [np.inf]]), np.array([[0.25], [0.75]]), np.array([4.0, 8.0]))
+    rows = spark.range(0, 3 * X.ROWS_PER_TASK, 1, 1).select("id", (F.col("id") % 2).cast("double").alias("a"))
+    got = X.contributions(rows, ["id"], ["a"], leaves).select("id", "score", "contributions", F.spark_partition_id().alias("task")).collect()
+    assert len({r["task"] for r in got}) > 2
+    assert {r["id"]: (r["score"], r["contributions"]) for r in got} == {k: (8.0, [1.0]) if k % 2 else (4.0, [-3.0]) for k in range(3 * X.ROWS_PER_TASK)}
+    assert len(got) == 3 * X.ROWS_PER_TASK

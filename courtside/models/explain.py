@@ -54,12 +54,14 @@ class Leaves:
         at, weight = np.polynomial.legendre.leggauss(depth // 2 + 1)
         # The steps of the paths come first, so that whole layers of leaves and rows are multiplied at once.
         feature, low, high, share = self.feature.T, self.low.T[..., None], self.high.T[..., None], self.share.T[..., None]
-        owner = np.zeros((x.shape[1], leaves * depth))
-        owner[feature.ravel(), np.arange(leaves * depth)] = 1
+        owned = [np.flatnonzero(feature.ravel() == f) for f in range(x.shape[1])]
         scores, parts = np.empty(len(x)), np.empty(x.shape)
-        step = max(1, BLOCK // (leaves * depth))
+        step = max(2, BLOCK // (leaves * depth))
         for k in range(0, len(x), step):
-            seen = x[k : k + step].T[feature]
+            # Equal rows get equal results wherever they stand: sums run leaf by leaf, which numpy does for two rows or more.
+            block = x[k : k + step]
+            size = len(block)
+            seen = (block if size > 1 else np.repeat(block, 2, 0)).T[feature]
             # As in the trees, a value that isn't a number goes to the right.
             met = (~(seen <= low) & ((seen <= high) | np.isinf(high))).astype(float)
             gain, others = met - share, np.zeros_like(met)
@@ -72,8 +74,9 @@ class Leaves:
                 for d in range(depth):
                     others[d] += before * after[d]
                     before *= factor[d]
-            scores[k : k + step] = self.value @ met.prod(0)
-            parts[k : k + step] = (owner @ (gain * others * self.value[:, None]).reshape(leaves * depth, -1)).T
+            scores[k : k + step] = (self.value[:, None] * met.prod(0)).sum(0)[:size]
+            shares = (gain * others * self.value[:, None]).reshape(leaves * depth, -1)
+            parts[k : k + step] = np.stack([shares[own].sum(0)[:size] for own in owned], 1)
         return scores, parts
 
 
